@@ -84,24 +84,33 @@ def prompts(df: DataFrame) -> DataFrame:
     )
 
 
-def routed(articles: DataFrame, replies: DataFrame, category: str) -> DataFrame:
-    """Attach the routing reply to articles of one category.
+def routed(articles: DataFrame, replies: DataFrame, categories=C.CRITICAL) -> DataFrame:
+    """Attach the routing reply to critical articles (one join for all categories).
 
     Adds article_id, failed (no reply or an error) and items (distinct stripped,
-    lower-cased, non-empty names in the reply; empty for a failed call).
+    lower-cased, non-empty names in the reply; empty for a failed call). Rows of other
+    categories are dropped.
     """
+    categories = (categories,) if isinstance(categories, str) else tuple(categories)
     x = route_input(F.col("title"), F.col("summary"))
-    df = articles.withColumn("input_sha256", sha256_hex(x)).withColumn("article_id", sha256_hex(F.col("url")))
-    df = df.join(R.lookup(replies, {C.ROUTE_TASK[category]: ROUTE_COL}), "input_sha256", "left")
-    r = F.col(ROUTE_COL)
+    df = (
+        articles.filter(F.col("category").isin(*categories))
+        .withColumn("input_sha256", sha256_hex(x))
+        .withColumn("article_id", sha256_hex(F.col("url")))
+    )
+    cols = {C.ROUTE_TASK[c]: f"{ROUTE_COL}_{c}" for c in categories}
+    df = df.join(R.lookup(replies, cols), "input_sha256", "left")
+    r = F.col(cols[C.ROUTE_TASK[categories[0]]])
+    for c in categories[1:]:
+        r = F.when(F.col("category") == c, F.col(cols[C.ROUTE_TASK[c]])).otherwise(r)
     items = F.array_distinct(
         F.filter(F.transform(F.split(R.reply_text(r), ","), lambda i: F.lower(strip_ws(i))), lambda i: i != "")
     )
+    empty = F.array().cast("array<string>")
     return (
         df.withColumn("failed", ~R.reply_ok(r))
-        .withColumn("items", F.when(R.reply_ok(r), F.coalesce(items, F.array().cast("array<string>")))
-                    .otherwise(F.array().cast("array<string>")))
-        .drop(ROUTE_COL, "input_sha256")
+        .withColumn("items", F.when(R.reply_ok(r), F.coalesce(items, empty)).otherwise(empty))
+        .drop(*cols.values(), "input_sha256")
     )
 
 

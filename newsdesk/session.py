@@ -59,3 +59,10 @@ def table_path(tables_dir: str, name: str) -> str:
 def local_temp_dir(prefix: str = "newsdesk-") -> str:
     """A fresh local folder (for tests and local-mode runs only)."""
     return tempfile.mkdtemp(prefix=prefix)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -1,0 +1,28 @@
+"""The message log as a folder of Parquet files.
+
+Streams read the topic either from Kafka or from a landing folder, the file transport a
+topic connector writes: rows of (msg_offset, kafka_partition, topic, msg_key, value,
+kafka_ts) in files of bounded size. Bounded files let a stream bound each micro-batch
+by a file count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Records per landed file; with maxFilesPerTrigger this bounds a micro-batch in records.
+DEFAULT_RECORDS_PER_FILE = 10_000
+
+
+def land_log(log: DataFrame, folder: str, records_per_file: int = DEFAULT_RECORDS_PER_FILE, mode: str = "append") -> None:
+    """Append log rows to a landing folder, sorted by offset inside each file.
+
+    No shuffle: each task writes its own slice, split into files of at most
+    records_per_file rows.
+    """
+    (
+        log.sortWithinPartitions("msg_offset")
+        .write.mode(mode)
+        .option("maxRecordsPerFile", records_per_file)
+        .parquet(folder)
+    )

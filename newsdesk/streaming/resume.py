@@ -1,0 +1,59 @@
+"""A consumer that resumes at committed positions, or starts at the log's end.
+
+Positions are kept per (topic, kafka_partition): the largest msg_offset consumed, as a
+consumer group commits them. A partition without a committed position starts at its end,
+so a new reader sees only messages that arrive after it first ran. Reading Kafka
+directly, the same behaviour is startingOffsets='latest' plus a checkpoint (see
+log_stream.read_kafka).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsdesk.session import path_exists
+
+POSITIONS_SCHEMA = "topic string, kafka_partition int, position bigint"
+
+
+def committed(log: DataFrame, position_dir: str) -> DataFrame | None:
+    """The committed positions, or None when this reader never ran."""
+    spark = log.sparkSession
+    path = f"{position_dir}/positions"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(POSITIONS_SCHEMA).parquet(path)
+
+
+def read_from_committed(log: DataFrame, position_dir: str) -> DataFrame:
+    """Messages after the committed positions, up to the log's current end; then commit that end.
+
+    The run's messages are stored before the positions move (at-least-once, like a
+    consumer committing after processing). Positions are one row per topic partition.
+    """
+    spark = log.sparkSession
+    pos = committed(log, position_dir)
+    ends = log.groupBy("topic", "kafka_partition").agg(F.max("msg_offset").alias("end"))
+    run = f"{position_dir}/runs/{uuid.uuid4().hex}"
+    ends.write.parquet(f"{run}/ends")
+    ends = spark.read.parquet(f"{run}/ends")
+    if pos is None:
+        bounds = ends.select("topic", "kafka_partition", F.col("end").alias("from_pos"), "end")
+    else:
+        # Partitions never seen before start at their end, like a reset to 'latest'.
+        bounds = ends.join(pos, ["topic", "kafka_partition"], "left").select(
+            "topic", "kafka_partition", F.coalesce("position", "end").alias("from_pos"), "end"
+        )
+    new = (
+        log.join(bounds, ["topic", "kafka_partition"])
+        .filter((F.col("msg_offset") > F.col("from_pos")) & (F.col("msg_offset") <= F.col("end")))
+        .select(*log.columns)
+    )
+    new.write.parquet(f"{run}/messages")
+    bounds.select("topic", "kafka_partition", F.col("end").alias("position")).write.mode("overwrite").parquet(
+        f"{position_dir}/positions"
+    )
+    return spark.read.schema(log.schema).parquet(f"{run}/messages")
