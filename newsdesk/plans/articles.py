@@ -1,0 +1,105 @@
+"""Jobs that relate articles to each other: versions, stories, near-copies, mentions, topics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsdesk.functions.text import strip_ws
+from newsdesk.operators import classifier as CL
+from newsdesk.operators import graph as G
+from newsdesk.operators import log as LOG
+from newsdesk.operators import mentions as MN
+from newsdesk.operators import similarity as SIM
+from newsdesk.session import job_dir, path_exists
+from newsdesk.sources.tables import read_table
+
+ARTICLE_COLUMNS = ("article_id", "msg_offset", "url", "title", "content", "published_at", "category", "versions")
+
+
+def merge_latest(table: DataFrame | None, log: DataFrame, merged_through: int | None) -> DataFrame:
+    """Upsert messages after merged_through into an article table (latest version wins).
+
+    The table keeps kafka_ts of each article's latest message; merging takes the greater
+    (kafka_ts, msg_offset) per article and adds the version counts, so merging a log in
+    any offset-ordered split gives the same table as merging it whole, and messages at or
+    below merged_through are never counted twice.
+    """
+    if merged_through is not None:
+        log = log.filter(F.col("msg_offset") > F.lit(merged_through))
+    new = LOG.latest_of_each_article(log)
+    if table is None:
+        return new
+    both = table.select(*new.columns).unionByName(new)
+    last = F.max(F.struct("kafka_ts", "msg_offset", "url", "title", "content", "published_at", "category"))
+    return both.groupBy("article_id").agg(last.alias("l"), F.sum("versions").alias("versions")).select(
+        "article_id", "l.kafka_ts", "l.msg_offset", "l.url", "l.title", "l.content", "l.published_at", "l.category",
+        "versions",
+    )
+
+
+def upsert_articles(log: DataFrame, table_dir: str) -> DataFrame:
+    """Merge a log into the article table at table_dir and return the new table.
+
+    Each merge writes a new snapshot named by the highest offset merged so far; readers
+    use the newest snapshot, so a failed merge leaves the previous table intact.
+    """
+    spark = log.sparkSession
+    snaps = f"{table_dir}/snapshots"
+    table, through = None, None
+    if path_exists(spark, snaps):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(snaps)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        done = [n for n in names if path_exists(spark, f"{snaps}/{n}/_SUCCESS")]
+        if done:
+            through = int(done[-1])
+            table = spark.read.parquet(f"{snaps}/{done[-1]}")
+    end = log.filter(F.col("msg_offset") > F.lit(through if through is not None else -(1 << 62))).agg(
+        F.max("msg_offset")
+    ).first()[0]
+    if end is None:
+        return table
+    merged = merge_latest(table, log.filter(F.col("msg_offset") <= F.lit(end)), through)
+    out = f"{snaps}/{end:020d}"
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def article_latest_version(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The latest version of each article by URL, upserted from the message log into an article table."""
+    t = upsert_articles(read_table(spark, tables_dir, "topic_messages"), table_dir or job_dir(spark, "articles"))
+    return t.select(*ARTICLE_COLUMNS)
+
+
+def story_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs grouped into stories: linked through shared normalized headlines, transitively."""
+    d = LOG.decode(read_table(spark, tables_dir, "topic_messages"), ("title", "url")).filter(F.col("url").isNotNull())
+    t = F.lower(strip_ws(F.col("title")))
+    edges = d.select(F.col("url").alias("node"), t.alias("key")).filter(F.col("key").isNotNull() & (F.col("key") != ""))
+    labels = G.components(d.select(F.col("url").alias("node")), edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("url"), F.col("label").alias("group_id"), "group_size")
+
+
+def near_duplicate_articles(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs of archived article URLs whose contents are nearly the same text."""
+    a = read_table(spark, tables_dir, "news_articles").filter(F.col("url").isNotNull() & F.col("content").isNotNull())
+    docs = a.groupBy("url").agg(F.min("content").alias("text"))
+    return SIM.near_duplicates(docs, "url", "text", threshold=threshold)
+
+
+def watchlist_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose title or content names an active watchlist entity."""
+    texts = LOG.decode(read_table(spark, tables_dir, "topic_messages"), ("title", "content"))
+    return MN.mentions(texts, read_table(spark, tables_dir, "watchlist"))
+
+
+def label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a topic classifier on processed articles and label the held-out ones."""
+    ex = CL.examples(read_table(spark, tables_dir, "news_processed"))
+    held = CL.is_held_out(F.col("url"))
+    model = CL.train(ex.filter(~held))
+    scored = CL.predict(model, ex.filter(held))
+    return scored.select("url", F.col("category").alias("label"), "predicted")
