@@ -37,9 +37,16 @@ def _actions(category: str) -> list[str]:
     return [a.name for a in C.actions_of(category)]
 
 
-SEVERITY = _map((a.name, a.severity) for a in C.ACTIONS)
-STATUS = _map((a.name, a.status) for a in C.ACTIONS)
-ERROR_STATUS = _map((a.name, a.error_status) for a in C.ACTIONS)
+def _severity(name: Column) -> Column:
+    return _map((a.name, a.severity) for a in C.ACTIONS)[name]
+
+
+def _status(name: Column) -> Column:
+    return _map((a.name, a.status) for a in C.ACTIONS)[name]
+
+
+def _error_status(name: Column) -> Column:
+    return _map((a.name, a.error_status) for a in C.ACTIONS)[name]
 
 
 def route_input(title: Column, summary: Column) -> Column:
@@ -143,8 +150,8 @@ def _action_row(name: Column, title: Column) -> Column:
     missing = title.isNull()
     return F.struct(
         name.alias("action"),
-        F.when(missing, F.lit(C.MISSING_TITLE_SEVERITY)).otherwise(SEVERITY[name]).alias("severity"),
-        F.when(missing, ERROR_STATUS[name]).otherwise(STATUS[name]).alias("status"),
+        F.when(missing, F.lit(C.MISSING_TITLE_SEVERITY)).otherwise(_severity(name)).alias("severity"),
+        F.when(missing, _error_status(name)).otherwise(_status(name)).alias("status"),
         F.when(missing, F.lit(C.ERROR_MISSING_TITLE)).alias("error"),
     )
 
@@ -206,7 +213,7 @@ def missing_title_errors(articles: DataFrame) -> DataFrame:
     )
     return rows.select(
         "url", "category", "action", F.lit(C.MISSING_TITLE_SEVERITY).alias("severity"),
-        ERROR_STATUS[F.col("action")].alias("status"),
+        _error_status(F.col("action")).alias("status"),
     )
 
 
