@@ -47,9 +47,10 @@ def read_kafka(
     )
 
 
-def run_available(writer) -> None:
-    """Start a stream writer, process everything available now, and wait for the end."""
+def run_available(writer):
+    """Start a stream writer, process everything available now, wait for the end; return the query."""
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    return q
