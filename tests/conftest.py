@@ -6,13 +6,13 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from newsdesk.session import build_session  # noqa: E402
-
 DATA = os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from newsdesk.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="newsdesk-tests-")
     s = build_session(
         "local[4]",
