@@ -79,7 +79,7 @@ def lag_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def distinct_urls_per_day(log: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_urls_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Messages and approximate distinct URLs (HyperLogLog++) per UTC day of arrival."""
     d = decode(log, ("url",), keep=("kafka_ts",))
     return (

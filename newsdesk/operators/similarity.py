@@ -4,10 +4,10 @@ Everything is relational, so it runs in generated code and partial aggregations:
 
 1. Texts become rows (id, shingle hash): words are exploded with their position and each
    word 5-shingle is formed with lead() over the text's own words, then hashed to 64 bits.
-2. Identical shingle sets are collapsed (an order-independent 128-bit fingerprint per
-   text), so copies of one text are compared once.
-3. Each distinct set gets num_bands * rows_per_band min-hashes, one grouped min per hash
-   seed; the signature is cut into bands and texts sharing any band hash become
+2. One aggregation per text gives an order-independent fingerprint of its set and its
+   num_bands * rows_per_band min-hashes (one min per hash seed). Identical sets are
+   collapsed by fingerprint, so copies of one text are compared once.
+3. The signature is cut into bands and texts sharing any band hash become
    candidate pairs through an equi-join on (band, band hash). A pair of Jaccard
    similarity s is a candidate with probability 1 - (1 - s^r)^b, over 0.9998 at s = 0.9
    for r = 5, b = 10.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import words
+from newsdesk.session import materialize
 
 
 def shingle_rows(docs: DataFrame, id_col: str, text_col: str, k: int = 5) -> DataFrame:
@@ -40,19 +41,25 @@ def near_duplicates(
 ) -> DataFrame:
     """Pairs (id_a < id_b) of documents whose shingle-set Jaccard similarity is >= threshold."""
     sh = shingle_rows(docs, id_col, text_col, k)
-    # Order-independent fingerprint of each set: sums of two seeded 32-bit hashes (which
-    # cannot overflow a long) and the set size.
+    # One aggregation per text (its rows are already clustered by id): an order-independent
+    # fingerprint of the set (sums of two seeded 32-bit hashes, which cannot overflow a
+    # long, and the set size) and the min-hash signature.
     low32 = 0xFFFFFFFF
-    fps = sh.groupBy("id").agg(
+    seeds = num_bands * rows_per_band
+    per_text = sh.groupBy("id").agg(
         F.sum(F.xxhash64("h", F.lit(-1)).bitwiseAND(low32)).alias("f1"),
         F.sum(F.xxhash64("h", F.lit(-2)).bitwiseAND(low32)).alias("f2"),
         F.count(F.lit(1)).alias("n"),
-    ).select("id", F.concat_ws(":", "f1", "f2", "n").alias("fp"), "n")
-    reps = fps.groupBy("fp").agg(F.min("id").alias("rep"), F.first("n").alias("n"))
-    sets = sh.join(reps.select(F.col("rep").alias("id"), "fp"), "id").select("fp", "h")
-
-    seeds = num_bands * rows_per_band
-    sig = sets.groupBy("fp").agg(*[F.min(F.xxhash64("h", F.lit(s))).alias(f"m{s}") for s in range(seeds)])
+        *[F.min(F.xxhash64("h", F.lit(s))).alias(f"m{s}") for s in range(seeds)],
+    ).withColumn("fp", F.concat_ws(":", "f1", "f2", "n")).drop("f1", "f2")
+    # Signatures are read three times below; storing them computes them once and cuts the
+    # lineage back to the texts.
+    per_text = materialize(per_text, "minhash_signatures")
+    members = per_text.select("id", "fp")
+    # One representative text per distinct set; copies share its signature.
+    reps = per_text.groupBy("fp").agg(
+        F.min("id").alias("rep"), F.first("n").alias("n"), *[F.first(f"m{s}").alias(f"m{s}") for s in range(seeds)]
+    )
     bands = F.array(
         *[
             F.struct(
@@ -62,17 +69,22 @@ def near_duplicates(
             for b in range(num_bands)
         ]
     )
-    buckets = sig.select("fp", F.explode(bands).alias("b")).select("fp", "b.band", "b.bh")
+    buckets = reps.select("fp", F.explode(bands).alias("b")).select("fp", "b.band", "b.bh")
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bh") == F.col("b.bh")) & (F.col("a.fp") < F.col("b.fp")))
         .select(F.col("a.fp").alias("fa"), F.col("b.fp").alias("fb"))
         .distinct()
     )
-    # Exact similarity: common shingles of the two sets over the size of their union.
+    # Exact similarity of each candidate: common shingles of the two representatives'
+    # sets over the size of their union. Only the candidates' texts are shingled again.
+    cand_fps = cand.select(F.col("fa").alias("fp")).union(cand.select(F.col("fb").alias("fp"))).distinct()
+    cand_reps = reps.join(cand_fps, "fp").select(F.col("rep").alias(id_col), "fp")
+    cand_docs = docs.join(cand_reps.select(id_col), id_col, "left_semi")
+    rep_sets = shingle_rows(cand_docs, id_col, text_col, k).join(cand_reps.withColumnRenamed(id_col, "id"), "id").select("fp", "h")
     common = (
-        cand.join(sets.withColumnRenamed("fp", "fa"), "fa")
-        .join(sets.withColumnRenamed("fp", "fb"), ["fb", "h"])
+        cand.join(rep_sets.withColumnRenamed("fp", "fa"), "fa")
+        .join(rep_sets.withColumnRenamed("fp", "fb"), ["fb", "h"])
         .groupBy("fa", "fb")
         .agg(F.count(F.lit(1)).alias("both"))
     )
@@ -83,8 +95,8 @@ def near_duplicates(
         F.col("similarity") >= threshold
     )
     # Similar distinct sets: every member of one with every member of the other.
-    ma = fps.select(F.col("fp").alias("fa"), F.col("id").alias("x"))
-    mb = fps.select(F.col("fp").alias("fb"), F.col("id").alias("y"))
+    ma = members.select(F.col("fp").alias("fa"), F.col("id").alias("x"))
+    mb = members.select(F.col("fp").alias("fb"), F.col("id").alias("y"))
     across = similar.join(ma, "fa").join(mb, "fb").select("x", "y", "similarity")
     # Copies of one set are identical: similarity 1.
     same = ma.join(mb.withColumnRenamed("fb", "fa"), "fa").filter(F.col("x") < F.col("y")).select(

@@ -66,3 +66,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def spread(df, *cols):
+    """Hash-partition rows into the session's shuffle parallelism before CPU-heavy row work.
+
+    Adaptive execution merges shuffle partitions by bytes, which puts text-heavy but small
+    inputs (shingling, tokenizing) into one task. An explicit partition count is kept as
+    is; on a cluster it is the configured shuffle parallelism, so it grows with the data.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols) if cols else df.repartition(n)
+
+
+def materialize(df, name: str):
+    """Write df once as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the rows only once and
+    stores them columnar; a lost executor re-reads the table instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ensure_parallelism(df):
+    """Round-robin an under-split input over the default parallelism.
+
+    A scan has one task per file split; a table stored as a few large row groups would
+    otherwise run all its row work in a few tasks. Inputs with enough splits (any table of
+    real size) are returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from newsdesk.session import table_path
+from newsdesk.session import ensure_parallelism, table_path
 
 S, L, I, B, TS = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType(), T.TimestampType()
 
@@ -50,9 +50,19 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry text that jobs parse or scan row by row.
+TEXT_HEAVY = ("topic_messages", "news_articles", "news_processed", "feed_responses")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read a stored table with its declared schema.
+
+    Text-heavy tables stored in fewer splits than the session's parallelism are spread
+    right after the scan, so parsing does not run in a single task; filters and column
+    pruning still reach the scan.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return ensure_parallelism(df) if name in TEXT_HEAVY else df
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
