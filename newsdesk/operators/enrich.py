@@ -132,3 +132,24 @@ def cache_misses(df: DataFrame, replies: DataFrame, content: str = "content") ->
     return j.filter(F.col("outcome").isNull() | (F.col("outcome") == "failed")).select(
         "task", "input_sha256", "messages"
     )
+
+
+def model_requests(df: DataFrame, content: str = "content") -> DataFrame:
+    """(task, input_sha256, messages): one chat request per distinct gated-in input and task.
+
+    Repeats of one content collapse in a partial aggregation, so each input is sent once.
+    """
+    m = with_model_input(df, content).filter("passes").groupBy("input_sha256").agg(F.first("model_input").alias("x"))
+
+    def chat(task: str) -> Column:
+        return F.struct(
+            F.lit(task).alias("task"),
+            F.array(
+                F.struct(F.lit("system").alias("role"), F.lit(INSTRUCTIONS[task]).alias("content")),
+                F.struct(F.lit("user").alias("role"), F.col("x").alias("content")),
+            ).alias("messages"),
+        )
+
+    return m.select("input_sha256", F.explode(F.array(chat(TASK_SUMMARY), chat(TASK_LABEL))).alias("p")).select(
+        "p.task", "input_sha256", "p.messages"
+    )

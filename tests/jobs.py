@@ -1,8 +1,8 @@
 """Look up a job of the library by its name."""
 
-from newsdesk.plans import articles, enrichment, feeds, messages, streams, tables, triage
+from newsdesk.plans import articles, enrichment, feeds, messages, operations, streams, tables, triage
 
-MODULES = (messages, enrichment, feeds, triage, tables, streams, articles)
+MODULES = (messages, enrichment, feeds, triage, tables, streams, articles, operations)
 
 
 def job(name):
