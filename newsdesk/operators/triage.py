@@ -121,9 +121,13 @@ def routed(articles: DataFrame, replies: DataFrame, categories=C.CRITICAL) -> Da
     )
 
 
-def _in_catalog(category: str):
-    names = _actions(category)
-    return lambda i: i.isin(*names)
+def _in_catalog(category: str | None):
+    """Item test against one category's catalog, or against the row's own category when None."""
+    if category is not None:
+        names = _actions(category)
+        return lambda i: i.isin(*names)
+    banking, terrorism = _actions(C.BANKING), _actions(C.TERRORISM)
+    return lambda i: F.when(F.col("category") == C.BANKING, i.isin(*banking)).otherwise(i.isin(*terrorism))
 
 
 def route(routed_df: DataFrame, category: str) -> DataFrame:
@@ -163,22 +167,28 @@ def _plain_row(action=None, error=None) -> Column:
     )
 
 
-def decisions(routed_df: DataFrame, category: str) -> DataFrame:
+def decisions(routed_df: DataFrame, category: str | None = None) -> DataFrame:
     """Decision rows: one per chosen catalog action of each article.
 
     Names outside the catalog add one row with error invalid_action; a failed call gives
     one row with error model_error; no names gives no_action for banking and a review
-    flag for terrorism. A null title turns each action row into its error result.
+    flag for terrorism. A null title turns each action row into its error result. With
+    category None, each row is checked against its own category's catalog, so both
+    critical categories come out of one pass.
     """
     items, title = F.col("items"), F.col("title")
     known = _in_catalog(category)
     empty = F.array().cast(T.ArrayType(_DECISION))
     chosen = F.transform(F.filter(items, known), lambda a: _action_row(a, title))
     invalid = F.when(F.exists(items, lambda i: ~known(i)), F.array(_plain_row(error=C.ERROR_INVALID_ACTION))).otherwise(empty)
+    banking_nothing = _plain_row(action=C.NO_ACTION)
+    terrorism_nothing = _action_row(F.lit(C.TERRORISM_DEFAULT_ACTION), title)
     if category == C.BANKING:
-        nothing = _plain_row(action=C.NO_ACTION)
+        nothing = banking_nothing
+    elif category == C.TERRORISM:
+        nothing = terrorism_nothing
     else:
-        nothing = _action_row(F.lit(C.TERRORISM_DEFAULT_ACTION), title)
+        nothing = F.when(F.col("category") == C.BANKING, banking_nothing).otherwise(terrorism_nothing)
     none_chosen = F.when(F.size(items) == 0, F.array(nothing)).otherwise(empty)
     rows = F.when(F.col("failed"), F.array(_plain_row(error=C.ERROR_MODEL))).otherwise(
         F.concat(chosen, invalid, none_chosen)

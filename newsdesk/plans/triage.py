@@ -113,9 +113,8 @@ def terrorism_triage(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 
 def critical_decisions(routed: DataFrame) -> DataFrame:
-    """Decisions of both critical categories from one routed frame."""
-    parts = [T.decisions(routed.filter(F.col("category") == c), c) for c in C.CRITICAL]
-    return parts[0].unionByName(parts[1])
+    """Decisions of both critical categories from one routed frame, in a single pass."""
+    return T.decisions(routed, None)
 
 
 def critical_triage(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -82,3 +82,19 @@ def test_missing_title_errors_and_dispatch(spark):
     )
     got = {(x.decision_id, x.known, x.catalog_severity) for x in T.dispatch(log).collect()}
     assert got == {(1, True, "WARNING"), (2, False, None), (3, False, None)}
+
+
+def test_one_pass_triage_equals_both_categories(spark):
+    import os
+
+    from newsdesk.plans import triage as TP
+    from tests.conftest import DATA, tables
+
+    d = os.path.join(DATA, "odd") if os.path.isdir(os.path.join(DATA, "odd")) else tables("sf0.01")
+    p = TP._processed(spark, d, *C.CRITICAL)
+    r = spark.read.parquet(os.path.join(d, "model_replies.parquet"))
+    both = Counter(tuple(x) for x in TP.critical_decisions(T.routed(p, r, C.CRITICAL)).collect())
+    parts = Counter()
+    for c in C.CRITICAL:
+        parts.update(tuple(x) for x in T.decisions(T.routed(p, r, c), c).collect())
+    assert both == parts and sum(both.values()) > 0
