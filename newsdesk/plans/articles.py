@@ -11,7 +11,7 @@ from newsdesk.operators import graph as G
 from newsdesk.operators import log as LOG
 from newsdesk.operators import mentions as MN
 from newsdesk.operators import similarity as SIM
-from newsdesk.session import job_dir, path_exists, spread
+from newsdesk.session import job_dir, materialize, path_exists, spread
 from newsdesk.sources.tables import read_table
 
 ARTICLE_COLUMNS = ("article_id", "msg_offset", "url", "title", "content", "published_at", "category", "versions")
@@ -77,8 +77,10 @@ def story_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs grouped into stories: linked through shared normalized headlines, transitively."""
     d = LOG.decode(read_table(spark, tables_dir, "topic_messages"), ("title", "url")).filter(F.col("url").isNotNull())
     t = F.lower(strip_ws(F.col("title")))
-    edges = d.select(F.col("url").alias("node"), t.alias("key")).filter(F.col("key").isNotNull() & (F.col("key") != ""))
-    labels = G.components(d.select(F.col("url").alias("node")), edges)
+    # One row per (url, headline) pair, stored once: it gives both the nodes and the links.
+    pairs = materialize(d.select(F.col("url").alias("node"), t.alias("key")).distinct(), "story_pairs")
+    edges = pairs.filter(F.col("key").isNotNull() & (F.col("key") != ""))
+    labels = G.components(pairs.select("node"), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("url"), F.col("label").alias("group_id"), "group_size")
 

@@ -1,0 +1,46 @@
+"""Publishing article messages to the topic, and other stores of the processed table.
+
+Messages are unkeyed UTF-8 JSON payloads (functions.messages.encode). A batch of messages
+goes to Kafka with Spark's Kafka sink, or, where no broker is reachable, to a landing
+folder that streams read like the topic (sources.landing).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsdesk.functions import messages as M
+
+
+def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Write one unkeyed record per message row (columns of the five fields, or 'value')."""
+    value = F.col("value") if "value" in messages.columns else M.encode()
+    (
+        messages.select(value.alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def read_jdbc_table(
+    spark: SparkSession, url: str, table: str, properties: dict, column: str | None = None,
+    lower: int | None = None, upper: int | None = None, partitions: int = 1,
+) -> DataFrame:
+    """Read a table over JDBC, split into `partitions` range reads on a numeric column.
+
+    Without a partition column the read is a single task; with one, each executor reads
+    its own range, and equality filters on plain columns are pushed into the query.
+    """
+    r = spark.read
+    if column is not None:
+        return r.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper, numPartitions=partitions,
+                      properties=properties)
+    return r.jdbc(url, table, properties=properties)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 10_000) -> None:
+    """Append rows over JDBC in batched inserts (one transaction per partition)."""
+    df.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
