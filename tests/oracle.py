@@ -39,6 +39,8 @@ def _norm(v):
         return ("f", float(f"{v:.9g}"))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
