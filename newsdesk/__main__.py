@@ -41,7 +41,7 @@ def main(argv: list[str]) -> int:
     spark = build_session()
     df = jobs()[name](spark, tables_dir)
     if len(argv) > 2:
-        df.write.mode("overwrite").parquet(argv[2])
+        df.write.parquet(argv[2])
     else:
         df.show(50, truncate=80)
     return 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ def merge_latest(table: DataFrame | None, log: DataFrame, merged_through: int |
 def upsert_articles(log: DataFrame, table_dir: str) -> DataFrame:
     """Merge a log into the article table at table_dir and return the new table.
 
-    Each merge writes a new snapshot named by the highest offset merged so far; readers
-    use the newest snapshot, so a failed merge leaves the previous table intact.
+    Each merge writes a new snapshot named by the highest offset merged so far (plus a
+    unique suffix); readers use the newest complete snapshot, so a failed merge leaves
+    the previous table intact and nothing is ever deleted.
     """
     spark = log.sparkSession
     snaps = f"{table_dir}/snapshots"
@@ -54,7 +57,7 @@ def upsert_articles(log: DataFrame, table_dir: str) -> DataFrame:
         names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
         done = [n for n in names if path_exists(spark, f"{snaps}/{n}/_SUCCESS")]
         if done:
-            through = int(done[-1])
+            through = int(done[-1].split("-")[0])
             table = spark.read.parquet(f"{snaps}/{done[-1]}")
     end = log.filter(F.col("msg_offset") > F.lit(through if through is not None else -(1 << 62))).agg(
         F.max("msg_offset")
@@ -62,8 +65,8 @@ def upsert_articles(log: DataFrame, table_dir: str) -> DataFrame:
     if end is None:
         return table
     merged = merge_latest(table, log.filter(F.col("msg_offset") <= F.lit(end)), through)
-    out = f"{snaps}/{end:020d}"
-    merged.write.mode("overwrite").parquet(out)
+    out = f"{snaps}/{end:020d}-{uuid.uuid4().hex}"
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 

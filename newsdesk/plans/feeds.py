@@ -69,7 +69,7 @@ def news_fetch(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     """Turn saved responses into five-field messages and write them to the message folder."""
     responses = _responses(spark, tables_dir)
     out = out or job_dir(spark, "messages")
-    FD.messages(responses).write.mode("overwrite").parquet(out)
+    FD.messages(responses).write.parquet(out)
     written = spark.read.parquet(out)
     # Topics whose responses carried no usable article still get a (zero) count.
     counts = responses.select(F.col("topic").alias("category")).distinct().join(

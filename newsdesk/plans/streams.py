@@ -8,6 +8,8 @@ in which case a rerun resumes from the checkpoint and adds only new messages.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.catalog import TASK_LABEL, TASK_SUMMARY
@@ -46,15 +48,15 @@ def news_archive_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_reply_lookup(replies: DataFrame, path: str) -> DataFrame:
-    """Resolve summary and label replies once and store them for stream-static joins."""
-    R.lookup(replies, {TASK_SUMMARY: E.SUMMARY_COL, TASK_LABEL: E.LABEL_COL}).write.mode("overwrite").parquet(path)
+    """Resolve summary and label replies once and store them (at a new path) for stream-static joins."""
+    R.lookup(replies, {TASK_SUMMARY: E.SUMMARY_COL, TASK_LABEL: E.LABEL_COL}).write.parquet(path)
     return replies.sparkSession.read.parquet(path)
 
 
 def news_enrich_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stream the log, add summary and label from recorded replies, append to the processed table."""
     base, folder = _land(spark, tables_dir, "news_enrich_stream", base, DEFAULT_RECORDS_PER_FILE)
-    lookup = store_reply_lookup(read_table(spark, tables_dir, "model_replies"), f"{base}/reply_lookup")
+    lookup = store_reply_lookup(read_table(spark, tables_dir, "model_replies"), f"{base}/reply_lookup/{uuid.uuid4().hex}")
     run_available(SJ.enrich(read_landed(spark, folder), lookup, f"{base}/processed", f"{base}/_checkpoints/enrich"))
     return spark.read.parquet(f"{base}/processed").select("msg_offset", "title", "summary", "category", "url", "published_at")
 
@@ -72,7 +74,7 @@ def message_rate_windows(spark: SparkSession, tables_dir: str, base: str | None
     """Messages per feed tag in hourly windows of the producer time stamp, from a stream."""
     base, folder = _land(spark, tables_dir, "message_rate_windows", base, DEFAULT_RECORDS_PER_FILE)
     run_available(SJ.rate_windows(read_landed(spark, folder), f"{base}/windows", f"{base}/_checkpoints/windows"))
-    return spark.read.parquet(f"{base}/windows").select("window_start", "category", "messages")
+    return SJ.latest_windows(spark, f"{base}/windows")
 
 
 def stream_dedupe(spark: SparkSession, tables_dir: str, base: str | None = None, delay: str = "3 days") -> DataFrame:

@@ -89,8 +89,11 @@ def decision_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def write_decisions(decisions: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
-    """Store decisions partitioned by category and action (one folder per queue); return them."""
+def write_decisions(decisions: DataFrame, out: str, mode: str = "errorifexists") -> DataFrame:
+    """Store decisions partitioned by category and action (one folder per queue); return them.
+
+    The output folder must be new unless mode is 'append'; nothing is deleted.
+    """
     decisions.write.mode(mode).partitionBy("category", "action").parquet(out)
     spark = decisions.sparkSession
     schema = "article_id string, title string, url string, severity string, status string, error string, category string, action string"
@@ -127,7 +130,7 @@ def _queue(spark, tables_dir, action_name, out):
     a = C.action(action_name)
     q = T.queue(_routed(spark, tables_dir, a.category), action_name)
     out = out or job_dir(spark, f"queue_{action_name}")
-    q.write.mode("overwrite").parquet(out)
+    q.write.parquet(out)
     return spark.read.parquet(out).select(*QUEUE_COLUMNS)
 
 

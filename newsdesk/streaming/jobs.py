@@ -19,6 +19,7 @@ from newsdesk.operators import log as LOG
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as partition batch_id=<id>; a replay of the batch replaces only that partition."""
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -75,19 +76,26 @@ def rate_windows(log: DataFrame, out: str, checkpoint: str, window: str = "1 hou
     """Messages per feed tag in tumbling windows of kafka_ts, kept whole (no watermark).
 
     Window state is one count per (window, feed tag), so it grows with time span and tag
-    count, not with message volume. Each micro-batch rewrites the complete, checkpointed
-    counts, so a restart neither loses nor doubles them and late messages land in their
-    own window.
+    count, not with message volume. Each micro-batch stores the complete, checkpointed
+    counts under its batch id (latest_windows reads the newest), so a restart neither loses
+    nor doubles them and late messages land in their own window.
     """
     d = LOG.decode(log, ("category",), keep=("kafka_ts",))
     counts = d.groupBy(F.window("kafka_ts", window).alias("w"), "category").agg(F.count(F.lit(1)).alias("messages"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), "category", "messages").write.mode("overwrite").parquet(out)
+        _overwrite_batch(batch.select(F.col("w.start").alias("window_start"), "category", "messages"), out, batch_id)
 
     return counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
+def latest_windows(spark, out: str) -> DataFrame:
+    """The window counts stored by the newest micro-batch of rate_windows."""
+    stored = spark.read.schema("window_start timestamp, category string, messages long, batch_id long").parquet(out)
+    last = stored.agg(F.max("batch_id")).first()[0]
+    return stored.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
 def dedupe(log: DataFrame, out: str, checkpoint: str, delay: str = "3 days"):
     """Drop repeated articles by article id, keeping state only within a watermark on kafka_ts.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.session import path_exists
 
-POSITIONS_SCHEMA = "topic string, kafka_partition int, position bigint"
+POSITIONS_SCHEMA = "topic string, kafka_partition int, position bigint, commit bigint"
 
 
 def committed(log: DataFrame, position_dir: str) -> DataFrame | None:
@@ -25,7 +25,9 @@ def committed(log: DataFrame, position_dir: str) -> DataFrame | None:
     path = f"{position_dir}/positions"
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(POSITIONS_SCHEMA).parquet(path)
+    commits = spark.read.schema(POSITIONS_SCHEMA).parquet(path)
+    last = commits.agg(F.max("commit")).first()[0]
+    return commits.filter(F.col("commit") == F.lit(last))
 
 
 def read_from_committed(log: DataFrame, position_dir: str) -> DataFrame:
@@ -53,7 +55,9 @@ def read_from_committed(log: DataFrame, position_dir: str) -> DataFrame:
         .select(*log.columns)
     )
     new.write.parquet(f"{run}/messages")
-    bounds.select("topic", "kafka_partition", F.col("end").alias("position")).write.mode("overwrite").parquet(
-        f"{position_dir}/positions"
-    )
+    # Commits are appended with a growing sequence number; the newest one is the position.
+    seq = 0 if pos is None else int(pos.agg(F.max("commit")).first()[0]) + 1
+    bounds.select("topic", "kafka_partition", F.col("end").alias("position"), F.lit(seq).alias("commit")).write.mode(
+        "append"
+    ).parquet(f"{position_dir}/positions")
     return spark.read.schema(log.schema).parquet(f"{run}/messages")

@@ -112,7 +112,7 @@ def test_rate_windows_survive_restart(spark, scratch):
     run_available(SJ.rate_windows(read_landed(spark, folder, 1), out, ck))
     _land_file(spark, folder, 10, 10)
     run_available(SJ.rate_windows(read_landed(spark, folder, 1), out, ck))
-    got = spark.read.parquet(out)
+    got = SJ.latest_windows(spark, out)
     assert sum(r.messages for r in got.collect()) == 20
 
 
