@@ -76,32 +76,40 @@ def near_duplicates(
         .select(F.col("a.fp").alias("fa"), F.col("b.fp").alias("fb"))
         .distinct()
     )
-    # Exact similarity of each candidate: common shingles of the two representatives'
-    # sets over the size of their union. Only the candidates' texts are shingled again.
-    cand_fps = cand.select(F.col("fa").alias("fp")).union(cand.select(F.col("fb").alias("fp"))).distinct()
-    cand_reps = reps.join(cand_fps, "fp").select(F.col("rep").alias(id_col), "fp")
-    cand_docs = docs.join(cand_reps.select(id_col), id_col, "left_semi")
-    rep_sets = shingle_rows(cand_docs, id_col, text_col, k).join(cand_reps.withColumnRenamed(id_col, "id"), "id").select("fp", "h")
-    common = (
-        cand.join(rep_sets.withColumnRenamed("fp", "fa"), "fa")
-        .join(rep_sets.withColumnRenamed("fp", "fb"), ["fb", "h"])
-        .groupBy("fa", "fb")
-        .agg(F.count(F.lit(1)).alias("both"))
-    )
-    na = reps.select(F.col("fp").alias("fa"), F.col("n").alias("na"))
-    nb = reps.select(F.col("fp").alias("fb"), F.col("n").alias("nb"))
-    sim = F.col("both") / (F.col("na") + F.col("nb") - F.col("both"))
-    similar = common.join(na, "fa").join(nb, "fb").select("fa", "fb", sim.alias("similarity")).filter(
-        F.col("similarity") >= threshold
-    )
-    # Similar distinct sets: every member of one with every member of the other.
+    # Candidate pairs of distinct sets are stored once: they are read twice below, and
+    # when there are none the exact verification is skipped.
+    cand = materialize(cand, "minhash_candidates")
     ma = members.select(F.col("fp").alias("fa"), F.col("id").alias("x"))
     mb = members.select(F.col("fp").alias("fb"), F.col("id").alias("y"))
-    across = similar.join(ma, "fa").join(mb, "fb").select("x", "y", "similarity")
+    pairs = None
+    if cand.limit(1).count() > 0:
+        # Exact similarity of each candidate: common shingles of the two representatives'
+        # sets over the size of their union. Only the candidates' texts are shingled again.
+        cand_fps = cand.select(F.col("fa").alias("fp")).union(cand.select(F.col("fb").alias("fp"))).distinct()
+        cand_reps = reps.join(cand_fps, "fp").select(F.col("rep").alias(id_col), "fp")
+        cand_docs = docs.join(cand_reps.select(id_col), id_col, "left_semi")
+        rep_sets = shingle_rows(cand_docs, id_col, text_col, k).join(
+            cand_reps.withColumnRenamed(id_col, "id"), "id"
+        ).select("fp", "h")
+        common = (
+            cand.join(rep_sets.withColumnRenamed("fp", "fa"), "fa")
+            .join(rep_sets.withColumnRenamed("fp", "fb"), ["fb", "h"])
+            .groupBy("fa", "fb")
+            .agg(F.count(F.lit(1)).alias("both"))
+        )
+        na = reps.select(F.col("fp").alias("fa"), F.col("n").alias("na"))
+        nb = reps.select(F.col("fp").alias("fb"), F.col("n").alias("nb"))
+        sim = F.col("both") / (F.col("na") + F.col("nb") - F.col("both"))
+        similar = common.join(na, "fa").join(nb, "fb").select("fa", "fb", sim.alias("similarity")).filter(
+            F.col("similarity") >= threshold
+        )
+        # Similar distinct sets: every member of one with every member of the other.
+        pairs = similar.join(ma, "fa").join(mb, "fb").select("x", "y", "similarity")
     # Copies of one set are identical: similarity 1.
     same = ma.join(mb.withColumnRenamed("fb", "fa"), "fa").filter(F.col("x") < F.col("y")).select(
         "x", "y", F.lit(1.0).alias("similarity")
     )
-    return across.unionByName(same).select(
+    pairs = same if pairs is None else pairs.unionByName(same)
+    return pairs.select(
         F.least("x", "y").alias(f"{id_col}_a"), F.greatest("x", "y").alias(f"{id_col}_b"), "similarity"
     )
