@@ -30,8 +30,19 @@ def counts(topics: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def latest(responses: DataFrame, k: int = 10) -> DataFrame:
-    """The k newest distinct article URLs per topic, newest first (ties by URL)."""
-    a = FEED.explode_articles(responses, keep=("topic",)).filter(F.col("url").isNotNull())
+    """The k newest distinct article URLs per topic, newest first (ties by URL).
+
+    Only elements whose url is a JSON string count; each element is read as a VARIANT so
+    its JSON type can be checked.
+    """
+    raw = F.from_json(FEED.articles_json(F.col("body")), "array<string>")
+    e = responses.select("topic", F.explode(raw).alias("e")).select("topic", F.parse_json("e").alias("v"))
+    url = F.try_variant_get(F.col("v"), "$.url", "variant")
+    a = e.filter(F.schema_of_variant(url) == "STRING").select(
+        "topic",
+        F.try_variant_get(F.col("v"), "$.url", "string").alias("url"),
+        F.try_variant_get(F.col("v"), "$.publishedAt", "string").alias("published_at"),
+    )
     per_url = (
         a.groupBy("topic", "url").agg(F.max(parse_instant(F.col("published_at"))).alias("published_ts"))
         .filter(F.col("published_ts").isNotNull())
