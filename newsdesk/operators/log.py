@@ -79,12 +79,17 @@ def lag_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def distinct_urls_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Messages and approximate distinct URLs (HyperLogLog++) per UTC day of arrival."""
+def distinct_urls_per_day(log: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Messages and approximate distinct URLs per UTC day of arrival.
+
+    URLs go into a DataSketches HLL sketch per day: exact list/set modes while a day has
+    few URLs, then a 2^lg_config_k-register HLL (about 0.4% relative standard error at
+    16). Sketches are built per partition and merged, so memory per day stays bounded.
+    """
     d = decode(log, ("url",), keep=("kafka_ts",))
-    return (
-        d.groupBy(utc_date(F.col("kafka_ts")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("url", rsd).cast("double").alias("approx_urls"))
+    return d.groupBy(utc_date(F.col("kafka_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_config_k)).cast("double").alias("approx_urls"),
     )
 
 
