@@ -1,20 +1,24 @@
 """A topic classifier trained on enriched articles (Spark ML).
 
 Features are hashed term frequencies of the title and summary words, weighted by inverse
-document frequency; the model is multinomial naive Bayes, which trains in a single
-aggregation pass over the examples and predicts row by row without a shuffle.
+document frequency; the model is naive Bayes, which trains in a single aggregation pass
+over the examples and predicts row by row without a shuffle. The variant (multinomial or
+complement) and the smoothing are chosen on a validation split of the training rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.catalog import LABELS
 from newsdesk.functions.text import WORD_PATTERN, sha256_hex
+from newsdesk.session import materialize
 
 
 def examples(processed: DataFrame) -> DataFrame:
@@ -31,21 +35,35 @@ def is_held_out(url) -> F.Column:
     return F.substring(sha256_hex(url), 1, 1).isin("0", "1")
 
 
-def train(train_df: DataFrame, num_features: int = 1 << 18, smoothing: float = 0.1) -> PipelineModel:
-    """Fit tokenizer, hashed TF-IDF, label index and naive Bayes on (title, summary, category)."""
+def train(train_df: DataFrame, num_features: int = 1 << 18, seed: int = 7) -> PipelineModel:
+    """Fit tokenizer, hashed TF-IDF, label index and naive Bayes on (title, summary, category).
+
+    Features are computed once and stored; model type and smoothing are then picked by
+    accuracy on a fixed 20% validation split of the training rows (settings fitted in
+    parallel), and the chosen setting is refit on all of them.
+    """
     text = train_df.withColumn("text", F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("summary", F.lit(""))))
-    indexer = StringIndexer(inputCol="category", outputCol="label_idx", handleInvalid="skip")
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_PATTERN, gaps=False, toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        indexer,
-        NaiveBayes(featuresCol="features", labelCol="label_idx", predictionCol="pred_idx", smoothing=smoothing,
-                   modelType="multinomial"),
-    ]
-    model = Pipeline(stages=stages).fit(text)
-    labels = model.stages[3].labels
-    return PipelineModel(stages=model.stages + [IndexToString(inputCol="pred_idx", outputCol="predicted", labels=labels)])
+    featurize = Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_PATTERN, gaps=False, toLowercase=True),
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
+            IDF(inputCol="tf", outputCol="features"),
+            StringIndexer(inputCol="category", outputCol="label_idx", handleInvalid="skip"),
+        ]
+    ).fit(text)
+    feats = materialize(featurize.transform(text).select("features", "label_idx"), "classifier_features")
+    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", predictionCol="pred_idx")
+    grid = (
+        ParamGridBuilder().addGrid(nb.modelType, ["multinomial", "complement"]).addGrid(nb.smoothing, [0.1, 0.3, 1.0]).build()
+    )
+    evaluator = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="pred_idx", metricName="accuracy")
+    search = TrainValidationSplit(estimator=nb, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=seed,
+                                  parallelism=len(grid))
+    best = search.fit(feats).bestModel
+    labels = featurize.stages[3].labels
+    return PipelineModel(
+        stages=featurize.stages + [best, IndexToString(inputCol="pred_idx", outputCol="predicted", labels=labels)]
+    )
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
