@@ -50,8 +50,10 @@ SCHEMAS = {
 }
 
 
-# Tables whose rows carry text that jobs parse or scan row by row.
-TEXT_HEAVY = ("topic_messages", "news_articles", "news_processed", "feed_responses")
+# Tables whose rows carry large text that jobs parse or scan row by row (payloads, article
+# bodies, search responses); spreading them pays for its shuffle, while the short rows of
+# the processed table do not.
+TEXT_HEAVY = ("topic_messages", "news_articles", "feed_responses")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
