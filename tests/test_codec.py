@@ -18,6 +18,7 @@ def _log(spark, payloads):
 
 
 def test_decode_and_validate_boundary_payloads(spark):
+    # Payloads, including the malformed and invalid-UTF-8 ones, are made up for the test.
     full = json.dumps({"title": "t", "content": None, "url": "u", "published_at": None, "category": "c", "extra": 1})
     payloads = [
         full.encode(),

@@ -62,6 +62,7 @@ def _replies(spark, rows):
 
 
 def test_latest_reply_wins_and_failures_stay_local(spark):
+    # Model replies and errors are made up for the test.
     ok, fail, retry = "x" * 60, "y" * 60, "z" * 60
     replies = _replies(spark, [
         (1, "summary", "m", _sha(ok), "An ok summary.", None, T0),

@@ -14,6 +14,7 @@ def _art(url, ts, title="t"):
 
 
 def _responses(spark):
+    # Search responses made up for the test, including a truncated body and error replies.
     bodies = [
         (1, "bank", "en", 200, json.dumps({"status": "ok", "articles": [_art("u1", "2026-03-02T10:00:00Z"), _art(12, "2026-03-03T10:00:00Z"),
                                                                           _art("u2", "2026-03-02T12:00:00+02:00", title=7)]})),

@@ -25,6 +25,7 @@ def _msg(i, **kw):
 
 
 def _log(spark, start, n, bad_every=5):
+    # Messages are made up for the test; every bad_every-th payload is deliberately broken JSON.
     rows = []
     for i in range(start, start + n):
         value = b"{bad" if i % bad_every == 0 else _msg(i)

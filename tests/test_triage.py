@@ -27,6 +27,7 @@ def _frames(spark, articles, replies):
 
 
 def test_banking_decisions_cover_every_case(spark):
+    # Articles and routing replies are made up for the test.
     arts = [
         ("Fraud", "s1", "banking", "u1", None),
         (None, "s2", "banking", "u2", None),           # null title: error results
