@@ -82,3 +82,30 @@ def messages(responses: DataFrame) -> DataFrame:
     a = FEED.explode_articles(responses, keep=("response_id", "topic"))
     m = a.select("response_id", "pos", "title", "content", "url", "published_at", F.col("topic").alias("category"))
     return m.withColumn("value", M.encode())
+
+
+def freshness(responses: DataFrame) -> DataFrame:
+    """Per search topic: responses, the newest request, the newest readable publication time
+    among the returned articles, and how many seconds the latter lags the former.
+
+    A topic whose responses carry no readable publication time gets nulls, which flags a
+    search that returns nothing current.
+    """
+    per_response = responses.select(
+        "topic", "requested_at",
+        F.aggregate(
+            F.transform(
+                F.coalesce(FEED.parsed_articles(F.col("body")), F.array().cast(FEED.BODY_SCHEMA["articles"].dataType)),
+                lambda e: parse_instant(e["publishedAt"]),
+            ),
+            F.lit(None).cast("timestamp"),
+            lambda acc, t: F.greatest(acc, t),
+        ).alias("newest"),
+    )
+    g = per_response.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("responses"), F.max("requested_at").alias("last_requested_at"),
+        F.max("newest").alias("newest_published_at"),
+    )
+    return g.withColumn(
+        "lag_s", (F.unix_micros("last_requested_at") - F.unix_micros("newest_published_at")) / F.lit(1_000_000.0)
+    )

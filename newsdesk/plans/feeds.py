@@ -53,6 +53,11 @@ def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.health(_responses(spark, tables_dir))
 
 
+def feed_topic_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How current each search topic's results are: newest publication time against the newest request."""
+    return FD.freshness(_responses(spark, tables_dir))
+
+
 def report_fetch_counts(messages: DataFrame) -> None:
     """Log the article count per topic, warning for topics that returned none.
 
