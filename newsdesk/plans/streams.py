@@ -62,7 +62,7 @@ def news_enrich_stream(spark: SparkSession, tables_dir: str, base: str | None =
 
 
 def stream_throttle(
-    spark: SparkSession, tables_dir: str, base: str | None = None, records_per_file: int = 1_000, max_files_per_trigger: int = 2
+    spark: SparkSession, tables_dir: str, base: str | None = None, records_per_file: int = 2_000, max_files_per_trigger: int = 2
 ) -> DataFrame:
     """Decode the log as a stream whose micro-batches hold at most max_files_per_trigger files."""
     base, folder = _land(spark, tables_dir, "stream_throttle", base, records_per_file)
