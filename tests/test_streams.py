@@ -125,3 +125,25 @@ def test_resume_starts_at_end_then_reads_only_new(spark, scratch):
     again = read_from_committed(grown, pos)
     assert sorted(r.msg_offset for r in again.collect()) == list(range(12, 20))
     assert read_from_committed(grown, pos).count() == 0
+
+
+def test_stream_dedupe_drops_repeats_within_the_watermark(spark, scratch):
+    folder, out, ck = f"{scratch}/log", f"{scratch}/dedup", f"{scratch}/ck"
+
+    def batch(rows):
+        df = spark.createDataFrame(
+            [(o, 0, "latest_news", None, _msg(o, url=u), T0 + dt.timedelta(hours=h)) for o, u, h in rows],
+            SCHEMAS["topic_messages"],
+        )
+        land_log(df.coalesce(1), folder, records_per_file=1_000_000)
+
+    batch([(0, "https://a.example/1", 0), (1, "https://a.example/1", 1), (2, "https://a.example/2", 2)])
+    batch([(3, "https://a.example/1", 5), (4, "https://a.example/3", 300)])
+    # The watermark passed article 1 during this batch, whose end evicts its state ...
+    batch([(5, "https://a.example/4", 350)])
+    # ... so a later repeat of it counts as new.
+    batch([(6, "https://a.example/1", 400)])
+    run_available(SJ.dedupe(read_landed(spark, folder, 1), out, ck, delay="1 day"))
+    got = sorted((r.msg_offset, r.url) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "https://a.example/1"), (2, "https://a.example/2"), (4, "https://a.example/3"),
+                   (5, "https://a.example/4"), (6, "https://a.example/1")]

@@ -99,3 +99,14 @@ def test_one_pass_triage_equals_both_categories(spark):
     for c in C.CRITICAL:
         parts.update(tuple(x) for x in T.decisions(T.routed(p, r, c), c).collect())
     assert both == parts and sum(both.values()) > 0
+
+
+def test_routing_prompts_carry_title_summary_and_preamble(spark):
+    p, _ = _frames(spark, [("Bank fined", "A summary.", "banking", "u1", None), (None, "Blast.", "terrorism", "u2", None),
+                           ("Match", "Goal.", "sports", "u3", None)], [])
+    rows = {r.url: r for r in T.prompts(p).collect()}
+    assert set(rows) == {"u1", "u2"}
+    assert rows["u1"].model_input == "Bank fined\nA summary." and rows["u2"].model_input == "\nBlast."
+    assert "Bank fined" in rows["u1"].prompt and "A summary." in rows["u1"].prompt
+    assert "threat analyst" in rows["u2"].messages[0].content and "threat analyst" not in rows["u1"].messages[0].content
+    assert all(a.name in rows["u2"].messages[0].content for a in C.actions_of(C.TERRORISM))
