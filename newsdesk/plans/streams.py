@@ -48,9 +48,25 @@ def news_archive_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_reply_lookup(replies: DataFrame, path: str) -> DataFrame:
-    """Resolve summary and label replies once and store them (at a new path) for stream-static joins."""
-    R.lookup(replies, {TASK_SUMMARY: E.SUMMARY_COL, TASK_LABEL: E.LABEL_COL}).write.parquet(path)
-    return replies.sparkSession.read.parquet(path)
+    """Resolve summary and label replies once and store them (at a new path) for stream-static joins.
+
+    The lookup is written bucketed and sorted by input_sha256, one file per bucket, with as
+    many buckets as the session's shuffle partitions. A micro-batch joined with it then
+    shuffles only its own rows; the stored lookup is read in place, never re-shuffled or
+    re-sorted per batch.
+    """
+    spark = replies.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"reply_lookup_{uuid.uuid4().hex}"
+    lookup = R.lookup(replies, {TASK_SUMMARY: E.SUMMARY_COL, TASK_LABEL: E.LABEL_COL})
+    (
+        lookup.repartition(buckets, "input_sha256")
+        .write.bucketBy(buckets, "input_sha256")
+        .sortBy("input_sha256")
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
 
 
 def news_enrich_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
