@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.dates import utc_date
@@ -46,3 +46,16 @@ def replay_duplicates(processed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
+
+
+def label_share_weekly(processed: DataFrame) -> DataFrame:
+    """Rows per stored label and ISO week (Monday, UTC) of publication, with the label's share of the week.
+
+    Rows whose publication time does not parse form the null week. Shares are computed
+    over the small (week, label) aggregate, not over the rows.
+    """
+    day = utc_date(parse_instant(F.col("published_at")))
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    counts = processed.groupBy(week.alias("week"), "category").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("week"))
+    return counts.withColumn("share", F.col("rows") / total)

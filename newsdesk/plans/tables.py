@@ -26,3 +26,8 @@ def archive_processing_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processed_replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed rows that were written more than once by replays."""
     return TB.replay_duplicates(read_table(spark, tables_dir, "news_processed"))
+
+
+def label_share_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each stored label per ISO week of publication, to see topic drift in enrichment."""
+    return TB.label_share_weekly(read_table(spark, tables_dir, "news_processed"))
