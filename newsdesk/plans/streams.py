@@ -4,6 +4,11 @@ Each job lands the log table into a message folder (the file transport of the to
 streams that folder with availableNow, and returns what its sink holds. Outputs and
 checkpoints live in a fresh run folder under the shared folder; pass base to reuse one,
 in which case a rerun resumes from the checkpoint and adds only new messages.
+
+Landing copies a stored log once, which is what replaying a table needs. On a live topic,
+build the same queries from streaming.jobs over streaming.log_stream.read_kafka (or
+read_landed on the folder a topic connector writes) with a processing-time trigger; no
+copy is made then.
 """
 
 from __future__ import annotations
