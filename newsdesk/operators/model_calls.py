@@ -45,7 +45,7 @@ def call_model(requests: DataFrame, client_factory, model: str, concurrency: int
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in batches:
                 results = list(pool.map(one, pdf["messages"]))
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
+                now = datetime.now(timezone.utc)
                 yield pd.DataFrame(
                     {
                         "request_id": [_request_id() for _ in results],
@@ -54,7 +54,7 @@ def call_model(requests: DataFrame, client_factory, model: str, concurrency: int
                         "input_sha256": pdf["input_sha256"].values,
                         "reply": [r for r, _ in results],
                         "error": [e for _, e in results],
-                        "replied_at": pd.Series([now] * len(results), dtype="datetime64[us]"),
+                        "replied_at": pd.Series([now] * len(results), dtype="datetime64[us, UTC]"),
                     }
                 )
 

@@ -1,7 +1,5 @@
 """Live model calls through a scripted client: errors stay per request, gated rows cost no call."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from newsdesk.operators import enrich as E
@@ -37,4 +35,6 @@ def test_missing_replies_are_called_once_and_errors_stay_local(spark, scratch):
     out = {r.msg_offset: (r.summary, r.label) for r in E.enrich(msgs, stored).collect()}
     assert out[0] == ("summary of 60 chars", "sports") and out[1] == out[0]
     assert out[2] == ("unknown", "unknown") and out[3] == ("unknown", "unknown") and out[4] == ("unknown", "unknown")
-    assert stored.filter(F.col("replied_at") > F.lit(dt.datetime(2020, 1, 1))).count() == 4
+    # Reply times are the instants of the calls, whatever the session time zone.
+    skew = F.abs(F.unix_micros("replied_at") - F.unix_micros(F.current_timestamp()))
+    assert stored.filter(skew < 3_600_000_000).count() == 4
