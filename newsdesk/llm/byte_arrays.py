@@ -124,3 +124,9 @@ def small_batches(
             stop = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+
+
+def small_arrays(column: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """Cut a text column so that each part holds at most max_bytes of text, or a single row."""
+    for part in small_batches(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text", max_bytes):
+        yield part.column(0)
