@@ -47,7 +47,7 @@ def maximal_repeats(texts: Texts, min_bytes: int) -> list[tuple[int, np.ndarray]
     at, text, head = at[order], text[order], head[order]
     new = np.concatenate([[True], head[1:] != head[:-1]])[: len(head)]
     group = np.cumsum(new) - 1
-    before = np.where(at > bounds[text], data[at - 1] if len(data) else 0, -1).astype(np.int64)
+    before = np.where(at > bounds[text], data[at - 1].astype(np.int64), -1) if len(at) else at
     starts = np.flatnonzero(new)
     if not len(starts):
         return []
