@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsdesk.session import table_path
 
 # What every executor may hold of a broadcast table.
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 48 << 20
 
 
 def read_columns(spark: SparkSession, tables_dir: str, table: str, *columns: str) -> DataFrame:
