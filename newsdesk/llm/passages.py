@@ -247,9 +247,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, gram: int = GRAM
     return materialize(spans.select("doc", F.arrow_udf(join, SPANS)("spans").alias("spans")), "repeated_spans")
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES, whole_characters: bool = False
+) -> DataFrame:
     """Add removed_spans (array of start and length in bytes, or null) and kept_bytes to each row.
 
+    With whole_characters, a character that a span covers in part is kept, so that the kept
+    bytes are again a text.
     Keys must be unique; rows that repeat a key with the same text count as one. Rows with a
     null key are neither searched nor cut, and a null text has no bytes. Columns of these
     two names are replaced.
@@ -266,8 +270,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
             if spans_.is_valid:
                 at, parts = 0, []
                 for span in spans_.as_py():
-                    parts.append(data[at : span["start"]])
-                    at = span["start"] + span["length"]
+                    start, end = span["start"], span["start"] + span["length"]
+                    while whole_characters and start < end and data[start] & 0xC0 == 0x80:
+                        start += 1
+                    while whole_characters and start < end < len(data) and data[end] & 0xC0 == 0x80:
+                        end -= 1
+                    parts.append(data[at:start])
+                    at = end
                 data = b"".join([*parts, data[at:]])
             out.append(data)
         return pa.array(out, pa.binary())
