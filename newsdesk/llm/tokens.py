@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsdesk.llm.byte_arrays import Texts, small_batches
 from newsdesk.llm.columns import ddl, read_columns
@@ -75,7 +76,7 @@ class PieceEncoder:
     pieces seen so far are kept for the next texts, up to PIECES_KEPT of them.
     """
 
-    PIECES_KEPT = 700_000
+    PIECES_KEPT = 300_000
     _cut = re.compile(r" (?=\S)")
 
     def __init__(self, ranks_path: str):
@@ -146,12 +147,12 @@ def decode(tokens: DataFrame, ids: str = "token_ids", decoded: str = "decoded",
     """
     path = ranks_path or default_ranks()
 
-    @F.pandas_udf("binary")
-    def joined(column):
+    def joined(column: pa.Array) -> pa.Array:
         table = token_bytes(path)
-        return column.map(lambda x: b"".join([table[i] for i in np.frombuffer(x or b"", "<u4").tolist()]))
+        packed = (x.as_buffer() if x.is_valid else b"" for x in column)
+        return pa.array([b"".join([table[i] for i in np.frombuffer(x, "<u4").tolist()]) for x in packed], pa.binary())
 
-    return tokens.withColumn(decoded, joined(F.col(ids)))
+    return tokens.withColumn(decoded, F.arrow_udf(joined, T.BinaryType())(ids))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
