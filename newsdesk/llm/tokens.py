@@ -76,7 +76,7 @@ class PieceEncoder:
     pieces seen so far are kept for the next texts, up to PIECES_KEPT of them.
     """
 
-    PIECES_KEPT = 300_000
+    PIECES_KEPT = 150_000
     _cut = re.compile(r" (?=\S)")
 
     def __init__(self, ranks_path: str):
