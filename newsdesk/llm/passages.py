@@ -157,10 +157,8 @@ def _later_places(rows: pa.Table, min_bytes: int) -> pa.RecordBatch:
 
 
 def _bytes_of(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the bytes of each place (anchor, doc, start, length); documents are shuffled only if places are many."""
+    """Bytes of each place (anchor, doc, start, length)."""
     listed = places.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("places"))
-    if places.count() * 32 <= 2 * (24 << 20):
-        listed = F.broadcast(listed)
 
     def run(batches):
         for batch in batches:
