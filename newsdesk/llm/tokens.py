@@ -77,6 +77,7 @@ class PieceEncoder:
     """
 
     PIECES_KEPT = 150_000
+    PIECES_AT_ONCE = 2_000  # the model's own results take far more memory than the ids
     _cut = re.compile(r" (?=\S)")
 
     def __init__(self, ranks_path: str):
@@ -84,12 +85,14 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
-        if not pieces:
-            return []
-        found = self.model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1)) * 4
-        return [ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+        out = []
+        for i in range(0, len(pieces), self.PIECES_AT_ONCE):
+            some = pieces[i : i + self.PIECES_AT_ONCE]
+            found = self.model.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4
+            out += [ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+        return out
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [self._cut.split(t) for t in texts]
