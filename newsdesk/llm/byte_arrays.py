@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)

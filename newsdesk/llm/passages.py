@@ -37,7 +37,7 @@ from newsdesk.session import materialize
 MIN_BYTES = 100
 GRAM_BYTES = 20
 ANCHOR_ROWS = 50_000
-TASK_ROWS = 1_000_000  # stretches a map task holds at a time
+TASK_ROWS = 250_000  # stretches a map task holds at a time
 
 STRETCH = ("anchor", "content", "doc", "start", "length")
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType())]))
@@ -162,7 +162,7 @@ def _bytes_of(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in small_batches(iter([batch]), "text", 8 << 20):
+            for part in small_batches(iter([batch]), "text", 2 << 20):
                 texts, lists = Texts(part.column("text")), part.column("places")
                 inner = lists.flatten()
                 owner = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
