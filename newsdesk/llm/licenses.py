@@ -37,25 +37,26 @@ def _words(text: Column) -> Column:
 
 
 def score_notices(notices: DataFrame, min_cosine: float = 0.6) -> DataFrame:
-    """(notice, license, cosine) of the distinct texts in column notice that are like a template."""
+    """(id, license, cosine) of the (id, notice) rows whose text is like a template; equal ids have equal texts."""
     spark = notices.sparkSession
     texts = spark.createDataFrame([(name, t) for name, own in TEMPLATES.items() for t in own], "license string, notice string")
-    both = notices.select(F.lit(None).cast("string").alias("license"), "notice").unionByName(texts)
-    rows = both.select("license", "notice", F.explode(_words(F.col("notice"))).alias("word"))
-    rows = materialize(rows.groupBy("license", "notice", "word").agg(F.count(F.lit(1)).alias("times")), "notice_words")
-    total = both.count()
+    distinct = notices.dropDuplicates(["id"]).select(F.lit(None).cast("string").alias("license"), "id", "notice")
+    both = distinct.unionByName(texts.withColumn("id", F.col("notice")))
+    rows = both.select("license", "id", F.explode(_words(F.col("notice"))).alias("word"))
+    rows = materialize(rows.groupBy("license", "id", "word").agg(F.count(F.lit(1)).alias("times")), "notice_words")
+    total = rows.select("license", "id").distinct().count()
     weight = F.log(F.lit(total + 1.0) / F.count(F.lit(1))).alias("rarity")
     rows = rows.join(rows.groupBy("word").agg(weight), "word").withColumn("weight", F.col("times") * F.col("rarity"))
-    lengths = rows.groupBy("license", "notice").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    lengths = rows.groupBy("license", "id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
     known = F.broadcast(  # as many rows as the templates have words
-        rows.filter("license is not null").join(lengths.filter("license is not null"), ["license", "notice"])
-        .select("license", F.col("notice").alias("template"), "word", (F.col("weight") / F.col("length")).alias("share"))
+        rows.filter("license is not null").join(lengths.filter("license is not null"), ["license", "id"])
+        .select("license", F.col("id").alias("template"), "word", (F.col("weight") / F.col("length")).alias("share"))
     )
     own = rows.filter("license is null").drop("license")
-    dots = own.join(known, "word").groupBy("notice", "license", "template").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-    scored = dots.join(lengths.filter("license is null").drop("license"), "notice").withColumn("cosine", F.col("dot") / F.col("length"))
-    best = scored.groupBy("notice").agg(F.max(F.struct("cosine", "license")).alias("best"))
-    return best.select("notice", "best.license", "best.cosine").filter(F.col("cosine") >= min_cosine)
+    dots = own.join(known, "word").groupBy("id", "license", "template").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
+    scored = dots.join(lengths.filter("license is null").drop("license"), "id").withColumn("cosine", F.col("dot") / F.col("length"))
+    best = scored.groupBy("id").agg(F.max(F.struct("cosine", "license")).alias("best"))
+    return best.select("id", "best.license", "best.cosine").filter(F.col("cosine") >= min_cosine)
 
 
 def file_licenses(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
@@ -69,8 +70,8 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text") -> D
     is_licence = F.rlike(F.substring_index("path", "/", -1), F.lit(LICENCE_FILE))
     lines = F.split("text", r"\n")
     parts = named.select("path", F.explode(F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines)).alias("notice"))
-    found = materialize(parts.filter(F.rlike("notice", F.lit(SPEAKS_OF_LICENCE))), "notices")
-    scored = found.join(score_notices(found.select("notice").distinct()), "notice")
+    found = materialize(parts.filter(F.rlike("notice", F.lit(SPEAKS_OF_LICENCE))).withColumn("id", F.sha2("notice", 256)), "notices")
+    scored = found.select("path", "id").join(score_notices(found.select("id", "notice")), "id")
     best = scored.groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best"))
     own = materialize(best.select("path", "best.license"), "own_licenses")
 
