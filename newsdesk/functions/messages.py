@@ -25,17 +25,21 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the payload is valid UTF-8 and parses as a JSON object."""
+def decode(value: Column) -> Column:
+    """Struct of the five fields; null when the payload is not exactly one UTF-8 JSON object.
+
+    The parser stops at the end of the first value, so the payload is read as the elements
+    of an array: text after the object or a second object then shows.
+    """
     text = _text(value)
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    found = F.from_json(wrapped, T.ArrayType(MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.when(F.is_valid_utf8(text) & (F.size(found) == 1), F.get(found, F.lit(0)))
 
 
-def decode(value: Column) -> Column:
-    """Struct of the five fields; all null when the payload is not a UTF-8 JSON object."""
-    return F.when(is_json_object(value), F.from_json(_text(value), MESSAGE_SCHEMA)).otherwise(
-        F.lit(None).cast(MESSAGE_SCHEMA)
-    )
+def is_json_object(value: Column) -> Column:
+    """True when the payload is valid UTF-8 and exactly one JSON object."""
+    return decode(value).isNotNull()
 
 
 def decoded_fields(value: Column, fields=MESSAGE_FIELDS) -> list[Column]:
@@ -52,7 +56,7 @@ def reject_reason(value: Column) -> Column:
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(REJECT_NOT_OBJECT))
         .when(~F.is_valid_utf8(text), F.lit(REJECT_INVALID_UTF8))
-        .when(keys.isNull(), F.lit(REJECT_NOT_OBJECT))
+        .when(~is_json_object(value) | keys.isNull(), F.lit(REJECT_NOT_OBJECT))
         .when(F.size(F.array_except(required, keys)) > 0, F.lit(REJECT_MISSING_KEYS))
     )
 

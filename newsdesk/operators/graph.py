@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from newsdesk.session import materialize
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node of its component.
 
     nodes: one column 'node'; edges: columns 'node' and 'key'. Nodes without edges are
@@ -28,7 +28,7 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> Dat
     linking = e.groupBy("key").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1).select("key")
     e = materialize(e.join(linking, "key", "left_semi"), "components_edges")
     labels = e.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         key_min = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         via_key = e.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("cand"))
         stepped = labels.join(via_key, "node", "left").select(
@@ -46,4 +46,3 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> Dat
             all_nodes = nodes.select("node").distinct()
             return all_nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
         labels = labels.select("node", "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

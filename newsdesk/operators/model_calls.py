@@ -28,7 +28,7 @@ def _request_id() -> int:
     return int.from_bytes(os.urandom(8), "big") >> 1
 
 
-def call_model(requests: DataFrame, client_factory, model: str, concurrency: int = 4, max_error_chars: int = 500) -> DataFrame:
+def call_model(requests: DataFrame, client_factory, model: str, concurrency: int = 4) -> DataFrame:
     """Replies of a live model, one row per request, in the recorded-reply layout."""
 
     def run(batches):
@@ -40,7 +40,7 @@ def call_model(requests: DataFrame, client_factory, model: str, concurrency: int
             try:
                 return client([{"role": m["role"], "content": m["content"]} for m in messages]), None
             except Exception as e:
-                return None, f"{type(e).__name__}: {e}"[:max_error_chars]
+                return None, f"{type(e).__name__}: {e}"
 
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in batches:

@@ -1,14 +1,12 @@
 """Streaming jobs run to completion over the stored message log.
 
-Each job lands the log table into a message folder (the file transport of the topic),
-streams that folder with availableNow, and returns what its sink holds. Outputs and
-checkpoints live in a fresh run folder under the shared folder; pass base to reuse one,
-in which case a rerun resumes from the checkpoint and adds only new messages.
-
-Landing copies a stored log once, which is what replaying a table needs. On a live topic,
-build the same queries from streaming.jobs over streaming.log_stream.read_kafka (or
-read_landed on the folder a topic connector writes) with a processing-time trigger; no
-copy is made then.
+Each job streams the files of the log table in place with availableNow, a bounded number of
+files at a time, and returns what its sink holds. Outputs and checkpoints live in a fresh
+run folder under the shared folder; pass base to reuse one, in which case a rerun resumes
+from the checkpoint and adds only the messages of new files.
+
+On a live topic, build the same queries from streaming.jobs over
+streaming.log_stream.read_kafka with a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -21,26 +19,30 @@ from newsdesk.catalog import TASK_LABEL, TASK_SUMMARY
 from newsdesk.functions.messages import MESSAGE_FIELDS
 from newsdesk.operators import enrich as E
 from newsdesk.operators import replies as R
-from newsdesk.session import job_dir, path_exists
-from newsdesk.sources.landing import DEFAULT_RECORDS_PER_FILE, land_log
+from newsdesk.session import job_dir
 from newsdesk.sources.tables import read_table
 from newsdesk.streaming import jobs as SJ
 from newsdesk.streaming import resume as RS
 from newsdesk.streaming.log_stream import read_landed, run_available
 
 
-def _land(spark: SparkSession, tables_dir: str, job: str, base: str | None, records_per_file: int):
-    base = base or job_dir(spark, job)
-    folder = f"{base}/messages"
-    if not path_exists(spark, folder):
-        land_log(read_table(spark, tables_dir, "topic_messages"), folder, records_per_file)
-    return base, folder
+# Files of the log in one micro-batch, so that no batch takes in the whole log.
+FILES_PER_BATCH = 8
+
+
+def _log(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the stored log where it lies.
+
+    The pattern in the name lets a file stream read the table whether it is one file or a
+    folder; a checkpoint remembers the files read, so later runs take in only new ones.
+    """
+    return read_landed(spark, f"{tables_dir}/topic_messages.parque[t]", files_per_batch)
 
 
 def news_archive(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Archive the message log as a stream: valid messages to the archive, invalid ones to rejects."""
-    base, folder = _land(spark, tables_dir, "news_archive", base, DEFAULT_RECORDS_PER_FILE)
-    run_available(SJ.archive(read_landed(spark, folder), f"{base}/archive", f"{base}/rejects", f"{base}/_checkpoints/archive"))
+    base = base or job_dir(spark, "news_archive")
+    run_available(SJ.archive(_log(spark, tables_dir), f"{base}/archive", f"{base}/rejects", f"{base}/_checkpoints/archive"))
     schema = "msg_offset bigint, " + ", ".join(f"{n} string" for n in MESSAGE_FIELDS) + ", batch_id bigint"
     return spark.read.schema(schema).parquet(f"{base}/archive").select("msg_offset", *MESSAGE_FIELDS)
 
@@ -76,32 +78,32 @@ def store_reply_lookup(replies: DataFrame, path: str) -> DataFrame:
 
 def news_enrich_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stream the log, add summary and label from recorded replies, append to the processed table."""
-    base, folder = _land(spark, tables_dir, "news_enrich_stream", base, DEFAULT_RECORDS_PER_FILE)
+    base = base or job_dir(spark, "news_enrich_stream")
     lookup = store_reply_lookup(read_table(spark, tables_dir, "model_replies"), f"{base}/reply_lookup/{uuid.uuid4().hex}")
-    run_available(SJ.enrich(read_landed(spark, folder), lookup, f"{base}/processed", f"{base}/_checkpoints/enrich"))
+    run_available(SJ.enrich(_log(spark, tables_dir), lookup, f"{base}/processed", f"{base}/_checkpoints/enrich"))
     return spark.read.parquet(f"{base}/processed").select("msg_offset", "title", "summary", "category", "url", "published_at")
 
 
 def stream_throttle(
-    spark: SparkSession, tables_dir: str, base: str | None = None, records_per_file: int = 2_000, max_files_per_trigger: int = 2
+    spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Decode the log as a stream whose micro-batches hold at most max_files_per_trigger files."""
-    base, folder = _land(spark, tables_dir, "stream_throttle", base, records_per_file)
-    run_available(SJ.decode(read_landed(spark, folder, max_files_per_trigger), f"{base}/decoded", f"{base}/_checkpoints/decode"))
+    base = base or job_dir(spark, "stream_throttle")
+    run_available(SJ.decode(_log(spark, tables_dir, max_files_per_trigger), f"{base}/decoded", f"{base}/_checkpoints/decode"))
     return spark.read.parquet(f"{base}/decoded").select("msg_offset", *MESSAGE_FIELDS)
 
 
 def message_rate_windows(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Messages per feed tag in hourly windows of the producer time stamp, from a stream."""
-    base, folder = _land(spark, tables_dir, "message_rate_windows", base, DEFAULT_RECORDS_PER_FILE)
-    run_available(SJ.rate_windows(read_landed(spark, folder), f"{base}/windows", f"{base}/_checkpoints/windows"))
+    base = base or job_dir(spark, "message_rate_windows")
+    run_available(SJ.rate_windows(_log(spark, tables_dir), f"{base}/windows", f"{base}/_checkpoints/windows"))
     return SJ.latest_windows(spark, f"{base}/windows")
 
 
 def stream_dedupe(spark: SparkSession, tables_dir: str, base: str | None = None, delay: str = "3 days") -> DataFrame:
     """Drop repeated articles from the message stream, with state bounded by a watermark."""
-    base, folder = _land(spark, tables_dir, "stream_dedupe", base, DEFAULT_RECORDS_PER_FILE)
-    run_available(SJ.dedupe(read_landed(spark, folder), f"{base}/deduped", f"{base}/_checkpoints/dedupe", delay))
+    base = base or job_dir(spark, "stream_dedupe")
+    run_available(SJ.dedupe(_log(spark, tables_dir), f"{base}/deduped", f"{base}/_checkpoints/dedupe", delay))
     return spark.read.parquet(f"{base}/deduped").select("msg_offset", "kafka_ts", "article_id", "url", "title", "category")
 
 

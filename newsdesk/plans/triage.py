@@ -172,15 +172,17 @@ def gov_review_queue(spark: SparkSession, tables_dir: str, out: str | None = Non
 def new_decisions(processed: DataFrame, replies: DataFrame, decision_log: DataFrame) -> DataFrame:
     """Decisions for critical articles that the decision log has not seen yet.
 
-    Articles are keyed by the SHA-256 of their URL, so rows without a URL cannot be
-    tracked and are left out. Exact replays of a processed row are triaged once. The
-    anti-join against the log shuffles both sides on article_id; the log side is reduced
-    to its distinct ids first.
+    Articles are keyed by the SHA-256 of their URL; an article without one gets a URN made
+    from its other columns in its place, so it is triaged once as well. Exact replays of a
+    processed row are triaged once. The anti-join against the log shuffles both sides on
+    article_id; the log side is reduced to its distinct ids first.
     """
     seen = decision_log.select("article_id").distinct()
+    own = F.sha2(F.to_json(F.struct("title", "summary", "category", "published_at")).cast("binary"), 256)
     todo = (
-        processed.filter(F.col("category").isin(*C.CRITICAL) & F.col("url").isNotNull())
+        processed.filter(F.col("category").isin(*C.CRITICAL))
         .dropDuplicates(["title", "summary", "category", "url", "published_at"])
+        .withColumn("url", F.coalesce("url", F.concat(F.lit("urn:article:"), own)))
         .withColumn("_id", F.sha2(F.col("url").cast("binary"), 256))
         .join(seen.withColumnRenamed("article_id", "_id"), "_id", "left_anti")
         .drop("_id")
@@ -192,7 +194,8 @@ def incremental_triage(spark: SparkSession, tables_dir: str, log_dir: str | None
     """Triage only critical articles without a logged decision and append them to the log.
 
     The log is the stored decision_log table plus the rows earlier runs appended to
-    log_dir. New rows get ids above the log's largest id and the run's time stamp.
+    log_dir. New rows get ids above the log's largest id and the run's time stamp. Articles
+    whose model call failed or is missing are not logged, so the next run tries them again.
     """
     log_dir = log_dir or job_dir(spark, "decision_log")
     log = read_table(spark, tables_dir, "decision_log")
@@ -200,7 +203,7 @@ def incremental_triage(spark: SparkSession, tables_dir: str, log_dir: str | None
         log = log.unionByName(spark.read.schema(log.schema).parquet(log_dir))
     base = log.agg(F.max("decision_id")).first()[0] or 0
     new = new_decisions(read_table(spark, tables_dir, "news_processed"), _replies(spark, tables_dir), log)
-    rows = new.select(
+    rows = new.filter(F.coalesce("error", F.lit("")) != "model_error").select(
         (F.lit(base + 1) + F.monotonically_increasing_id()).alias("decision_id"), "article_id",
         F.current_timestamp().alias("decided_at"), "category", "action", "severity", "status", "error",
     )

@@ -56,11 +56,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def local_temp_dir(prefix: str = "newsdesk-") -> str:
-    """A fresh local folder (for tests and local-mode runs only)."""
-    return tempfile.mkdtemp(prefix=prefix)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -89,14 +84,3 @@ def materialize(df, name: str):
     path = job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def ensure_parallelism(df):
-    """Round-robin an under-split input over the default parallelism.
-
-    A scan has one task per file split; a table stored as a few large row groups would
-    otherwise run all its row work in a few tasks. Inputs with enough splits (any table of
-    real size) are returned unchanged, without a shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

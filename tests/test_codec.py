@@ -74,3 +74,13 @@ def test_article_id_uses_url_then_payload(spark):
     assert ids[0] == hashlib.sha256(b"https://a.example/x").hexdigest()
     assert ids[1] == hashlib.sha256(b'{"title":"no url"}').hexdigest()
     assert ids[2] is None
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Payloads corrupted on purpose for this test.
+    good = '{"title": "t", "content": null, "url": "u", "published_at": "p", "category": "c"}'
+    bad = [good + " trailing", good + good, good + "," + good, good.replace('"', "'"), good.replace('"t"', '"t\x01"'), good[:-1], "[" + good + "]"]
+    rows = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate([good, *bad])], "i int, value binary")
+    got = rows.select("i", M.reject_reason(F.col("value")).alias("reason"), *M.decoded_fields(F.col("value"))).orderBy("i").collect()
+    assert tuple(got[0]) == (0, None, "t", None, "u", "p", "c")
+    assert [tuple(r)[1:] for r in got[1:]] == [("not_json_object", *[None] * 5)] * len(bad)
