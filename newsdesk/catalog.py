@@ -42,19 +42,20 @@ class Action(NamedTuple):
 # The seven triage actions: category, name, log level, status, phrase, purpose.
 ACTIONS = (
     Action(BANKING, "trigger_fraud_alert", "WARNING", "Fraud alert triggered.", "trigger fraud alert",
-           "Banking fraud or scams"),
+           "Someone is cheating customers or the bank; the fraud desk warns those who may lose money"),
     Action(BANKING, "analyze_rate_change", "INFO", "Interest rate analysis done.", "analyze rate change",
-           "Interest-rate or monetary-policy changes"),
+           "A central bank moved its rates or hinted at it; treasury works out what that costs"),
     Action(BANKING, "forward_to_risk_team", "INFO", "Escalated to risk team.", "forward to risk team",
-           "Serious banking risk"),
+           "A lender or market the bank depends on is in trouble; risk officers look at the exposure"),
     Action(BANKING, "forward_to_monitoring_team", "INFO", "Escalated to special monitoring team.",
-           "forward to special monitoring team", "News about individuals or entities of interest"),
+           "forward to special monitoring team", "A watched person or company is named; the article belongs in that file"),
     Action(TERRORISM, "trigger_emergency_alert", "WARNING", "Emergency alert triggered.", "trigger emergency alert",
-           "Active threats, bombings or terrorist attacks"),
+           "People are in danger at this moment; the duty officer must know within minutes"),
     Action(TERRORISM, "forward_to_security_ops", "INFO", "Security team notified.", "forward to security team",
-           "Intelligence reports or suspected terrorist activity"),
+           "Somebody may be preparing or funding violence; investigators follow the lead"),
     Action(TERRORISM, "flag_for_gov_review", "INFO", "Flagged for manual government review.",
-           "flag for government review", "Unclear intent, or high-risk unconfirmed reports"),
+           "flag for government review",
+           "Nobody can tell yet whether the report is true or what is behind it; an official reads it first"),
 )
 
 # Decision for a banking article whose model chose nothing.

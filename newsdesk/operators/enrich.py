@@ -23,13 +23,13 @@ LABEL_COL = "_label_reply"
 
 # Instructions sent with the content. The label instruction names the taxonomy.
 SUMMARY_INSTRUCTION = (
-    "You summarize news articles. Write two or three accurate, factual sentences about the "
-    "article below. If its text is unclear or incomplete, answer only with the word unknown."
+    "Your reply is shown to readers in place of the article: say what happened, to whom, where and when, "
+    "in at most three sentences, adding nothing that the text does not say. "
+    "Reply unknown when too little of the text is left to tell."
 )
 LABEL_INSTRUCTION = (
-    "You assign news articles to topics. Answer with exactly one word naming the single best "
-    "topic for the article below, chosen from: " + ", ".join(LABELS) + ". "
-    "If no topic fits with at least 50% confidence, answer only with the word unknown."
+    "File the article in one of these folders: " + ", ".join(LABELS) + ". Your whole reply is the folder's name, "
+    "or unknown when more speaks against every folder than for it."
 )
 INSTRUCTIONS = {TASK_SUMMARY: SUMMARY_INSTRUCTION, TASK_LABEL: LABEL_INSTRUCTION}
 

@@ -24,8 +24,8 @@ ROUTE_COL = "_route_reply"
 
 # Instruction for the routing model, per category; the terrorism one adds an analyst preamble.
 ROUTE_PREAMBLE = {
-    C.BANKING: "You review banking news for a bank's operations desk.",
-    C.TERRORISM: "You are an experienced terrorism threat analyst working for a security operations centre.",
+    C.BANKING: "Sort this item of banking news into the bank's work queues.",
+    C.TERRORISM: "As the threat analyst on duty, sort this report into the queues of those who can act on it.",
 }
 
 
@@ -76,9 +76,8 @@ def prompts(df: DataFrame) -> DataFrame:
     )
     x = route_input(F.col("title"), F.col("summary"))
     body = F.concat(
-        F.lit("News title: "), F.coalesce(F.col("title"), F.lit("")),
-        F.lit("\n\nSummary: "), F.coalesce(F.col("summary"), F.lit("")),
-        F.lit("\n\nWhich actions should be taken?"),
+        F.lit("Headline\n"), F.coalesce(F.col("title"), F.lit("")),
+        F.lit("\n\nWhat is reported\n"), F.coalesce(F.col("summary"), F.lit("")),
     )
     return df.filter(cat.isin(*C.CRITICAL)).select(
         sha256_hex(F.col("url")).alias("article_id"), "title", "url", "category",
