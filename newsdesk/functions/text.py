@@ -50,11 +50,6 @@ def sha256_hex(c: Column) -> Column:
     return F.sha2(c.cast("binary"), 256)
 
 
-def words(c: Column) -> Column:
-    """Lower-cased words (runs of letters and digits) of a text, in order."""
-    return F.regexp_extract_all(F.lower(c), F.lit(WORD_PATTERN), 0)
-
-
 def url_host(url: Column) -> Column:
     """Lower-cased host of a URL: the text after the first '://' up to '/', '?', '#' or the end.
 

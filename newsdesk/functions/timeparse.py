@@ -12,15 +12,22 @@ ISO_INSTANT = (
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
+_MICROS_PER_MINUTE = 60_000_000
+
 
 def parse_instant(text: Column) -> Column:
     """UTC timestamp of an ISO instant string; null for any other text or impossible dates.
 
     The shape is checked with a regex first, so looser forms that a cast would accept
     (dates alone, local times, RFC 1123) stay null; try_cast then rejects impossible
-    calendar values such as month 13 or hour 24.
+    calendar values such as month 13 or hour 24. The offset is subtracted afterwards, since
+    a cast takes offsets up to 18 hours only.
     """
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    clock = F.regexp_replace(text, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", "Z").try_cast("timestamp")
+    zone = F.when(text.endswith("Z"), "+00:00").otherwise(F.right(text, F.lit(6)))
+    minutes = F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long")
+    ahead = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(text.rlike(ISO_INSTANT), F.timestamp_micros(F.unix_micros(clock) - ahead * _MICROS_PER_MINUTE))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

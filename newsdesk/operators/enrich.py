@@ -5,7 +5,8 @@ to the model's input size, the model (recorded replies, looked up by the SHA-256
 input), then normalization. Gated and failed values become 'unknown'; the row is kept.
 
 The reply lookup is a shuffle join on the input hash. Both sides grow with the data, so
-nothing is broadcast unless Spark measures it small. Popular articles repeat the same
+nothing is broadcast unless Spark measures it small. Gated rows, which have no hash, are
+spread over all tasks. Popular articles repeat the same
 content many times; adaptive execution splits such skewed join partitions.
 """
 
@@ -45,7 +46,17 @@ def with_model_input(df: DataFrame, content: str = "content") -> DataFrame:
 def attach_replies(df: DataFrame, replies: DataFrame, tasks: dict[str, str] | None = None) -> DataFrame:
     """Left-join the latest reply of each task onto rows carrying input_sha256."""
     tasks = tasks or {TASK_SUMMARY: SUMMARY_COL, TASK_LABEL: LABEL_COL}
-    return df.join(R.lookup(replies, tasks), "input_sha256", "left")
+    return with_join_key(df).join(R.lookup(replies, tasks), "input_sha256", "left")
+
+
+def with_join_key(df: DataFrame) -> DataFrame:
+    """Replace a null input_sha256 by a number made from the row, which no reply's hash equals.
+
+    Gated rows have no input; with null as their common key, a join would send them all to
+    one task.
+    """
+    own = F.xxhash64(*[c for c in df.columns if c not in ("input_sha256", "model_input")]).cast("string")
+    return df.withColumn("input_sha256", F.coalesce("input_sha256", own))
 
 
 def summary_value(passes: Column, reply: Column) -> Column:

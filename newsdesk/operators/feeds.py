@@ -32,16 +32,15 @@ def counts(topics: DataFrame, responses: DataFrame) -> DataFrame:
 def latest(responses: DataFrame, k: int = 10) -> DataFrame:
     """The k newest distinct article URLs per topic, newest first (ties by URL).
 
-    Only elements whose url is a JSON string count; each element is read as a VARIANT so
-    its JSON type can be checked.
+    Only elements whose url is a JSON string count; the url is read as a VARIANT so its
+    JSON type can be checked.
     """
-    raw = F.from_json(FEED.articles_json(F.col("body")), "array<string>")
-    e = responses.select("topic", F.explode(raw).alias("e")).select("topic", F.parse_json("e").alias("v"))
-    url = F.try_variant_get(F.col("v"), "$.url", "variant")
-    a = e.filter(F.schema_of_variant(url) == "STRING").select(
+    e = responses.select("topic", F.explode(FEED.article_texts(F.col("body"))).alias("text"))
+    e = e.select("topic", F.from_json("text", "url variant, publishedAt string").alias("e"))
+    a = e.filter(F.schema_of_variant("e.url") == "STRING").select(
         "topic",
-        F.try_variant_get(F.col("v"), "$.url", "string").alias("url"),
-        F.try_variant_get(F.col("v"), "$.publishedAt", "string").alias("published_at"),
+        F.variant_get("e.url", "$", "string").alias("url"),
+        F.col("e.publishedAt").alias("published_at"),
     )
     per_url = (
         a.groupBy("topic", "url").agg(F.max(parse_instant(F.col("published_at"))).alias("published_ts"))
@@ -54,14 +53,13 @@ def latest(responses: DataFrame, k: int = 10) -> DataFrame:
 def health(responses: DataFrame) -> DataFrame:
     """Outcome of each response (first match wins), counted per topic."""
     body = F.col("body")
-    raw = FEED.articles_json(body)
-    is_object = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    articles = FEED.article_texts(body)
     outcome = (
         F.when(F.col("http_status") != 200, "http_error")
         .when(body.isNull(), "no_body")
-        .when(~is_object, "bad_json")
-        .when(raw.isNull(), "no_articles")
-        .when(F.json_array_length(raw) == 0, "empty")
+        .when(~FEED.is_object(body), "bad_json")
+        .when(articles.isNull(), "no_articles")
+        .when(F.size(articles) == 0, "empty")
         .otherwise("ok")
     )
     return responses.groupBy("topic", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("responses"))
@@ -91,17 +89,8 @@ def freshness(responses: DataFrame) -> DataFrame:
     A topic whose responses carry no readable publication time gets nulls, which flags a
     search that returns nothing current.
     """
-    per_response = responses.select(
-        "topic", "requested_at",
-        F.aggregate(
-            F.transform(
-                F.coalesce(FEED.parsed_articles(F.col("body")), F.array().cast(FEED.BODY_SCHEMA["articles"].dataType)),
-                lambda e: parse_instant(e["publishedAt"]),
-            ),
-            F.lit(None).cast("timestamp"),
-            lambda acc, t: F.greatest(acc, t),
-        ).alias("newest"),
-    )
+    times = F.transform(FEED.parsed_articles(F.col("body")), lambda e: parse_instant(e["publishedAt"]))
+    per_response = responses.select("topic", "requested_at", F.array_max(times).alias("newest"))
     g = per_response.groupBy("topic").agg(
         F.count(F.lit(1)).alias("responses"), F.max("requested_at").alias("last_requested_at"),
         F.max("newest").alias("newest_published_at"),

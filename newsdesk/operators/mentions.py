@@ -4,8 +4,8 @@ A term (entity name or alias) matches a text when, both lower-cased, it occurs w
 letter or digit right before or after it. Such an occurrence always contains the term's
 first word (its first run of letters and digits) as a whole word of the text, so
 candidates come from an equi-join of text words with term first words; each candidate is
-then confirmed with a boundary-anchored regex on its own text. Terms without any letter
-or digit cannot be found this way and are ignored.
+then confirmed with a boundary-anchored regex on its own text. A term without any letter or
+digit (such as "$$") joins by its first character instead, which the text must hold as well.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import WORD_PATTERN, strip_ws, words
+from newsdesk.functions.text import WORD_PATTERN, strip_ws
 
 
 def _quote(term: Column) -> Column:
@@ -22,20 +22,30 @@ def _quote(term: Column) -> Column:
 
 
 def terms(watchlist: DataFrame) -> DataFrame:
-    """(entity_id, entity_name, term_pos, term, first_word) for active entities: name first, then aliases."""
+    """(entity_id, entity_name, term_pos, term, part) for active entities: name first, then aliases.
+
+    part is what a text must contain to mention the term: its first word, or its first
+    character when it has no word.
+    """
     names = F.concat(F.array(F.col("entity_name")), F.coalesce(F.col("aliases"), F.array().cast("array<string>")))
     t = watchlist.filter(F.col("active")).select("entity_id", "entity_name", F.posexplode(names).alias("term_pos", "raw"))
     t = t.select("entity_id", "entity_name", "term_pos", strip_ws(F.col("raw")).alias("term")).filter(
         F.col("term").isNotNull() & (F.col("term") != "")
     )
-    return t.withColumn("first_word", F.regexp_extract(F.lower("term"), WORD_PATTERN, 0)).filter(F.col("first_word") != "")
+    word = F.regexp_extract(F.lower("term"), WORD_PATTERN, 0)
+    return t.withColumn("part", F.when(word != "", word).otherwise(F.substring(F.lower("term"), 1, 1)))
+
+
+def _parts(text: Column) -> Column:
+    """Lower-cased words of a text, and every character that is neither letter, digit nor white space."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN + r"|[^\p{L}\p{N}\s]"), 0)
 
 
 def mentions(texts: DataFrame, watchlist: DataFrame, id_col: str = "msg_offset", text_cols=("title", "content")) -> DataFrame:
     """One row per (text id, entity) with a match, and the first matching term in term order."""
-    all_words = F.array_distinct(F.flatten(F.array(*[F.coalesce(words(F.col(c)), F.array().cast("array<string>")) for c in text_cols])))
-    tokens = texts.select(id_col, F.explode(all_words).alias("first_word"))
-    cand = tokens.join(terms(watchlist), "first_word").select(id_col, "entity_id", "entity_name", "term_pos", "term")
+    nothing = F.array().cast("array<string>")
+    parts = F.array_distinct(F.flatten(F.array(*[F.coalesce(_parts(F.col(c)), nothing) for c in text_cols])))
+    cand = texts.select(id_col, F.explode(parts).alias("part")).join(terms(watchlist), "part").select(id_col, "entity_id", "entity_name", "term_pos", "term")
     pattern = F.concat(F.lit("(?<![\\p{L}\\p{N}])"), _quote(F.lower("term")), F.lit("(?![\\p{L}\\p{N}])"))
     hit = None
     for c in text_cols:

@@ -22,13 +22,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import words
+from newsdesk.functions.text import WORD_PATTERN
 from newsdesk.session import materialize
 
 
 def shingle_rows(docs: DataFrame, id_col: str, text_col: str, k: int = 5) -> DataFrame:
     """Distinct (id, h): 64-bit hashes of each text's word k-shingles (texts under k words vanish)."""
-    w = docs.select(F.col(id_col).alias("id"), F.posexplode(words(F.col(text_col))).alias("pos", "w"))
+    found = F.regexp_extract_all(F.col(text_col), F.lit(WORD_PATTERN), 0)
+    w = docs.select(F.col(id_col).alias("id"), F.posexplode(found).alias("pos", "w"))
+    # Lower-cased only now: some letters become a letter and a mark, which would split a word.
+    w = w.withColumn("w", F.lower("w"))
     win = Window.partitionBy("id").orderBy("pos")
     parts = [F.col("w")] + [F.lead("w", i).over(win) for i in range(1, k)]
     sh = w.select("id", F.when(parts[-1].isNotNull(), F.xxhash64(F.concat_ws(" ", *parts))).alias("h"))

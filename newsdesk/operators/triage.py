@@ -64,11 +64,67 @@ def route_instruction(category: str) -> str:
     )
 
 
+def _task(category: Column) -> Column:
+    """Name of the routing task of a critical category."""
+    return _map(C.ROUTE_TASK.items())[category]
+
+
+def routing_requests(processed: DataFrame, replies: DataFrame) -> DataFrame:
+    """(task, input_sha256, articles, messages): routing requests without a successful latest reply.
+
+    Articles with the same title and summary share one request. A reply without text counts
+    as an answer; only a missing reply or one with an error asks for another call.
+    """
+    critical = processed.filter(F.col("category").isin(*C.CRITICAL))
+    x = route_input(F.col("title"), F.col("summary"))
+    inputs = critical.select(_task(F.col("category")).alias("task"), x.alias("x")).groupBy("task", "x").agg(
+        F.count(F.lit(1)).alias("articles")
+    ).withColumn("input_sha256", sha256_hex(F.col("x")))
+    answered = R.resolve(replies.filter(F.col("task").isin(*C.ROUTE_TASK.values()))).filter("outcome = 'ok'")
+    instruction = _map((task, route_instruction(c)) for c, task in C.ROUTE_TASK.items())[F.col("task")]
+    messages = F.array(
+        F.struct(F.lit("system").alias("role"), instruction.alias("content")),
+        F.struct(F.lit("user").alias("role"), F.col("x").alias("content")),
+    )
+    return inputs.join(answered.select("task", "input_sha256"), ["task", "input_sha256"], "left_anti").select(
+        "task", "input_sha256", "articles", messages.alias("messages")
+    )
+
+
+def backlog(processed: DataFrame, replies: DataFrame, decision_log: DataFrame) -> DataFrame:
+    """Per action queue: articles queued, those no later decision took up, and since when the oldest waits.
+
+    An article is queued when its latest routing reply chose the action. It is known by its url,
+    or by title and summary when it has none; the latter stay waiting, as decisions name urls.
+    """
+    r = routed(processed, replies, C.CRITICAL)
+    default = F.when(F.col("category") == C.TERRORISM, F.array(F.lit(C.TERRORISM_DEFAULT_ACTION)))
+    chosen = F.when(F.size("items") == 0, default).otherwise(F.filter("items", _in_catalog(None)))
+    nameless = F.when(F.col("url").isNull(), F.struct("title", "summary"))
+    queued = (
+        r.filter(~F.col("failed"))
+        .select("category", "article_id", nameless.alias("nameless"), "replied_at", F.explode(chosen).alias("action"))
+        .groupBy("category", "action", "article_id", "nameless")
+        .agg(F.max("replied_at").alias("queued_at"))
+    )
+    decided = decision_log.groupBy("article_id", "action").agg(F.max("decided_at").alias("decided_at"))
+    waits = F.col("decided_at").isNull() | (F.col("decided_at") <= F.col("queued_at"))
+    counts = queued.join(decided, ["article_id", "action"], "left").groupBy("category", "action").agg(
+        F.count(F.lit(1)).alias("queued"), F.count(F.when(waits, 1)).alias("waiting"),
+        F.min(F.when(waits, F.col("queued_at"))).alias("oldest_waiting"),
+    )
+    queues = processed.sparkSession.createDataFrame([(a.category, a.name) for a in C.ACTIONS], "category string, action string")
+    return queues.join(counts, ["category", "action"], "left").select(
+        "category", "action", F.coalesce("queued", F.lit(0)).cast("long").alias("queued"),
+        F.coalesce("waiting", F.lit(0)).cast("long").alias("waiting"), "oldest_waiting",
+    )
+
+
 def prompts(df: DataFrame) -> DataFrame:
     """Request text for the action-choosing model, per critical article.
 
-    Keeps title, url and category, adds article_id, model_input (the text whose hash keys
-    recorded routing replies), input_sha256, prompt (the rendered request) and messages.
+    Keeps title, url and category, adds article_id, task, model_input (the text whose hash
+    keys recorded routing replies), input_sha256, prompt (the rendered request) and messages.
     """
     cat = F.col("category")
     instruction = F.when(cat == C.BANKING, F.lit(route_instruction(C.BANKING))).otherwise(
@@ -81,7 +137,7 @@ def prompts(df: DataFrame) -> DataFrame:
     )
     return df.filter(cat.isin(*C.CRITICAL)).select(
         sha256_hex(F.col("url")).alias("article_id"), "title", "url", "category",
-        x.alias("model_input"), sha256_hex(x).alias("input_sha256"),
+        _task(cat).alias("task"), x.alias("model_input"), sha256_hex(x).alias("input_sha256"),
         F.concat(instruction, F.lit("\n\n"), body).alias("prompt"),
         F.array(
             F.struct(F.lit("system").alias("role"), instruction.alias("content")),
@@ -93,7 +149,7 @@ def prompts(df: DataFrame) -> DataFrame:
 def routed(articles: DataFrame, replies: DataFrame, categories=C.CRITICAL) -> DataFrame:
     """Attach the routing reply to critical articles (one join for all categories).
 
-    Adds article_id, failed (no reply or an error) and items (distinct stripped,
+    Adds article_id, failed (no reply or an error), replied_at and items (distinct stripped,
     lower-cased, non-empty names in the reply; empty for a failed call). Rows of other
     categories are dropped.
     """
@@ -115,6 +171,7 @@ def routed(articles: DataFrame, replies: DataFrame, categories=C.CRITICAL) -> Da
     empty = F.array().cast("array<string>")
     return (
         df.withColumn("failed", ~R.reply_ok(r))
+        .withColumn("replied_at", r["replied_at"])
         .withColumn("items", F.when(R.reply_ok(r), F.coalesce(items, empty)).otherwise(empty))
         .drop(*cols.values(), "input_sha256")
     )

@@ -13,7 +13,7 @@ from newsdesk.operators import graph as G
 from newsdesk.operators import log as LOG
 from newsdesk.operators import mentions as MN
 from newsdesk.operators import similarity as SIM
-from newsdesk.session import job_dir, materialize, path_exists, spread
+from newsdesk.session import job_dir, materialize, path_exists
 from newsdesk.sources.tables import read_table
 
 ARTICLE_COLUMNS = ("article_id", "msg_offset", "url", "title", "content", "published_at", "category", "versions")
@@ -91,20 +91,19 @@ def story_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_articles(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of archived article URLs whose contents are nearly the same text."""
     a = read_table(spark, tables_dir, "news_articles").filter(F.col("url").isNotNull() & F.col("content").isNotNull())
-    docs = spread(a.select("url", "content"), "url").groupBy("url").agg(F.min("content").alias("text"))
+    docs = a.groupBy("url").agg(F.min("content").alias("text"))
     return SIM.near_duplicates(docs, "url", "text", threshold=threshold)
 
 
 def watchlist_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose title or content names an active watchlist entity."""
-    log = spread(read_table(spark, tables_dir, "topic_messages").select("msg_offset", "value"), "msg_offset")
-    texts = LOG.decode(log, ("title", "content"))
+    texts = LOG.decode(read_table(spark, tables_dir, "topic_messages"), ("title", "content"))
     return MN.mentions(texts, read_table(spark, tables_dir, "watchlist"))
 
 
 def label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a topic classifier on processed articles and label the held-out ones."""
-    ex = CL.examples(read_table(spark, tables_dir, "news_processed"))
+    ex = materialize(CL.examples(read_table(spark, tables_dir, "news_processed")), "labeled_examples")
     held = CL.is_held_out(F.col("url"))
     model = CL.train(ex.filter(~held))
     scored = CL.predict(model, ex.filter(held))

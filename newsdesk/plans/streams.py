@@ -14,15 +14,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsdesk.catalog import TASK_LABEL, TASK_SUMMARY
 from newsdesk.functions.messages import MESSAGE_FIELDS
 from newsdesk.operators import enrich as E
 from newsdesk.operators import replies as R
-from newsdesk.session import job_dir
+from newsdesk.session import job_dir, path_exists
 from newsdesk.sources.tables import read_table
 from newsdesk.streaming import jobs as SJ
-from newsdesk.streaming import resume as RS
 from newsdesk.streaming.log_stream import read_landed, run_available
 
 
@@ -107,9 +107,22 @@ def stream_dedupe(spark: SparkSession, tables_dir: str, base: str | None = None,
     return spark.read.parquet(f"{base}/deduped").select("msg_offset", "kafka_ts", "article_id", "url", "title", "category")
 
 
-def topic_resume(spark: SparkSession, tables_dir: str, position_dir: str | None = None) -> DataFrame:
-    """Second reader of the log: resume after its committed positions, or start at the end."""
-    position_dir = position_dir or job_dir(spark, "topic_resume")
-    return RS.read_from_committed(read_table(spark, tables_dir, "topic_messages"), position_dir)
-
+def topic_resume(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Second reader of the log: start at its end, then return what each later run finds new.
 
+    The first run with a base only passes over the files that are there. Every later run adds
+    the messages of new files to {base}/messages, whatever their partition, and returns them.
+    The stream's checkpoint is the only position kept.
+    """
+    base = base or job_dir(spark, "topic_resume")
+    log, out, checkpoint = _log(spark, tables_dir), f"{base}/messages", f"{base}/_checkpoints/follow"
+    batches: list[int] = []
+    if path_exists(spark, out):
+        run_available(SJ.follow(log, out, checkpoint, batches))
+    else:
+        run_available(SJ.pass_over(log, checkpoint))
+        # The empty store marks the first run as complete.
+        spark.createDataFrame([], log.schema).write.parquet(out)
+    stored = spark.read.schema(log.schema.add("batch_id", "long")).parquet(out)
+    new = stored.filter(F.col("batch_id") >= min(batches)) if batches else stored.limit(0)
+    return new.drop("batch_id")

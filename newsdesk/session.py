@@ -63,17 +63,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def spread(df, *cols):
-    """Hash-partition rows into the session's shuffle parallelism before CPU-heavy row work.
-
-    Adaptive execution merges shuffle partitions by bytes, which puts text-heavy but small
-    inputs (shingling, tokenizing) into one task. An explicit partition count is kept as
-    is; on a cluster it is the configured shuffle parallelism, so it grows with the data.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols) if cols else df.repartition(n)
-
-
 def materialize(df, name: str):
     """Write df once as a Parquet table in the shared folder and read it back.
 

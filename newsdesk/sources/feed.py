@@ -3,7 +3,8 @@
 A reply body is JSON: {"status", "totalResults", "articles": [...]}. Each article carries
 source{id,name}, author, title, description, url, urlToImage, publishedAt and content.
 Bodies are parsed with a declared schema; a body is usable only when it is a JSON object
-whose 'articles' value is an array.
+whose 'articles' value is an array. Every element of that array keeps its place; one that is
+not an object (a number, a text, null) has only null fields.
 """
 
 from __future__ import annotations
@@ -27,21 +28,38 @@ ARTICLE_SCHEMA = T.StructType(
 _ELEMENT_SCHEMA = T.StructType(
     [T.StructField("source", T.StructType([T.StructField("name", S)]))] + list(ARTICLE_SCHEMA.fields)
 )
-BODY_SCHEMA = T.StructType([T.StructField("articles", T.ArrayType(_ELEMENT_SCHEMA))])
+# The body read as the one element of an array, so that text after the object shows. Articles
+# stay JSON text at first: an element that is no object then spoils none of the others.
+_BODY_SCHEMA = "array<struct<articles:array<string>>>"
 
 
-def articles_json(body: Column) -> Column:
-    """The raw JSON text of 'articles' when the body is an object holding an array there."""
-    raw = F.get_json_object(body, "$.articles")
-    is_array = F.coalesce(F.json_array_length(raw).isNotNull(), F.lit(False))
-    is_object = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
-    return F.when(is_object & is_array, raw)
+def _objects(body: Column) -> Column:
+    """[struct<articles>] when the body is exactly one JSON object; another size or null otherwise."""
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    return F.from_json(wrapped, _BODY_SCHEMA, {"allowSingleQuotes": "false"})
+
+
+def is_object(body: Column) -> Column:
+    """True when the body is exactly one JSON object."""
+    found = _objects(body)
+    return F.coalesce((F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def article_texts(body: Column) -> Column:
+    """JSON text of each element of 'articles'; null when the body is no object or holds no array there."""
+    found = _objects(body)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0))["articles"])
+
+
+def _element(text: Column) -> Column:
+    """Struct of an article's fields, all null when the element is not an object."""
+    found = F.from_json(text, _ELEMENT_SCHEMA)
+    return F.struct(*[found[n].alias(n) for n in _ELEMENT_SCHEMA.names])
 
 
 def parsed_articles(body: Column) -> Column:
     """array<struct<source, title, content, url, publishedAt>> for a usable body, else null."""
-    raw = articles_json(body)
-    return F.when(raw.isNotNull(), F.from_json(raw, T.ArrayType(_ELEMENT_SCHEMA)))
+    return F.transform(article_texts(body), _element)
 
 
 def with_articles(responses: DataFrame) -> DataFrame:
@@ -68,8 +86,8 @@ def scan(responses: DataFrame) -> DataFrame:
 
 def explode_articles(responses: DataFrame, keep=("response_id",)) -> DataFrame:
     """One row per article element of every usable response, with its 0-based position."""
-    r = with_articles(responses)
-    return r.select(*keep, F.posexplode("elements").alias("pos", "e")).select(
+    r = responses.select(*keep, F.posexplode(article_texts(F.col("body"))).alias("pos", "text"))
+    return r.select(*keep, "pos", _element(F.col("text")).alias("e")).select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
         F.col("e.source.name").alias("source_name"),

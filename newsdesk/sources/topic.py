@@ -1,8 +1,7 @@
 """Publishing article messages to the topic, and other stores of the processed table.
 
 Messages are unkeyed UTF-8 JSON payloads (functions.messages.encode). A batch of messages
-goes to Kafka with Spark's Kafka sink, or, where no broker is reachable, to a landing
-folder that streams read like the topic (sources.landing).
+goes to Kafka with Spark's Kafka sink.
 """
 
 from __future__ import annotations

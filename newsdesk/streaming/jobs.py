@@ -53,7 +53,7 @@ def enrich(log: DataFrame, reply_lookup: DataFrame, out: str, checkpoint: str):
     operators.replies.lookup), joined stream-static on the hash each micro-batch.
     """
     decoded = LOG.decode(log)
-    m = E.with_model_input(decoded)
+    m = E.with_join_key(E.with_model_input(decoded))
     j = m.join(reply_lookup, "input_sha256", "left")
     p = F.col("passes")
     out_df = j.select(
@@ -65,6 +65,21 @@ def enrich(log: DataFrame, reply_lookup: DataFrame, out: str, checkpoint: str):
     return out_df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
 
 
+def follow(log: DataFrame, out: str, checkpoint: str, batches: list[int]):
+    """Append every message to a store as it is; the ids of the micro-batches go to batches."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_batch(batch, out, batch_id)
+        batches.append(batch_id)
+
+    return log.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
+def pass_over(log: DataFrame, checkpoint: str):
+    """Move a checkpoint to the log's end without reading the messages."""
+    return log.writeStream.foreachBatch(lambda batch, batch_id: None).option("checkpointLocation", checkpoint)
+
+
 def decode(log: DataFrame, out: str, checkpoint: str):
     """Decode every message into its five fields (file sink)."""
     return LOG.decode(log).writeStream.format("parquet").option("path", out).option(
@@ -76,9 +91,9 @@ def rate_windows(log: DataFrame, out: str, checkpoint: str, window: str = "1 hou
     """Messages per feed tag in tumbling windows of kafka_ts, kept whole (no watermark).
 
     Window state is one count per (window, feed tag), so it grows with time span and tag
-    count, not with message volume. Each micro-batch stores the complete, checkpointed
-    counts under its batch id (latest_windows reads the newest), so a restart neither loses
-    nor doubles them and late messages land in their own window.
+    count, not with message volume. Each micro-batch stores the new counts of the windows it
+    changed under its batch id (latest_windows reads the newest of each), so a restart neither
+    loses nor doubles them and late messages land in their own window.
     """
     d = LOG.decode(log, ("category",), keep=("kafka_ts",))
     counts = d.groupBy(F.window("kafka_ts", window).alias("w"), "category").agg(F.count(F.lit(1)).alias("messages"))
@@ -86,14 +101,13 @@ def rate_windows(log: DataFrame, out: str, checkpoint: str, window: str = "1 hou
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _overwrite_batch(batch.select(F.col("w.start").alias("window_start"), "category", "messages"), out, batch_id)
 
-    return counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
 def latest_windows(spark, out: str) -> DataFrame:
-    """The window counts stored by the newest micro-batch of rate_windows."""
+    """The newest count that rate_windows stored of each window and feed tag."""
     stored = spark.read.schema("window_start timestamp, category string, messages long, batch_id long").parquet(out)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    return stored.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return stored.groupBy("window_start", "category").agg(F.max_by("messages", "batch_id").alias("messages"))
 
 
 def dedupe(log: DataFrame, out: str, checkpoint: str, delay: str = "3 days"):

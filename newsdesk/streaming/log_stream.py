@@ -9,7 +9,7 @@ from newsdesk.sources.tables import SCHEMAS
 
 
 def read_landed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landing folder from its first file; optionally bound each micro-batch."""
+    """Stream a folder of log files from its first file; optionally bound each micro-batch."""
     r = spark.readStream.schema(SCHEMAS["topic_messages"])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)

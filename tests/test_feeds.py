@@ -49,6 +49,21 @@ def test_health_and_counts(spark):
     assert c == {"bank": (True, 3, 5, False), "idle": (False, 0, 0, True), "chips": (None, 4, 0, True)}
 
 
+def test_odd_elements_keep_their_place_and_spoil_no_article(spark):
+    # Reply bodies made up for the test: mixed arrays, a repeated key, a text in place of the array.
+    good = json.dumps(_art("u1", "2026-03-02T10:00:00Z", title="bank"))
+    bodies = [f'{{"articles": [5, "text", null, {good}, {{"url": "u2", "url": "u2", "publishedAt": "2026-03-01T00:00:00Z"}}]}}',
+              '{"articles": "[1,2]"}', '{"articles": []} trailing']
+    r = spark.createDataFrame([(i, "t", "en", 200, T0, b) for i, b in enumerate(bodies)], _responses(spark).schema)
+    assert {x.response_id: x.n_articles for x in FEED.scan(r).collect()} == {0: 5, 1: None, 2: None}
+    assert {x.pos: x.url for x in FEED.explode_articles(r).collect()} == {0: None, 1: None, 2: None, 3: "u1", 4: "u2"}
+    assert [x.pos for x in FD.search(r, "bank").collect()] == [3]
+    assert [x.url for x in FD.latest(r).orderBy("rank").collect()] == ["u1", "u2"]
+    assert {x.outcome: x.responses for x in FD.health(r).collect()} == {"ok": 1, "no_articles": 1, "bad_json": 1}
+    messages = FD.messages(r).collect()
+    assert len(messages) == 5 and json.loads(messages[0].value) == dict.fromkeys(("title", "content", "url", "published_at")) | {"category": "t"}
+
+
 def test_latest_keeps_string_urls_and_their_newest_time(spark):
     got = [(x.topic, x.rank, x.url) for x in FD.latest(_responses(spark), 10).orderBy("topic", "rank").collect()]
     # u1 seen twice: its newest time wins; the numeric url and the unreadable time drop out

@@ -9,11 +9,10 @@ from newsdesk.operators import log as LOG
 from newsdesk.operators import replies as R
 from newsdesk.catalog import TASK_LABEL, TASK_SUMMARY
 from newsdesk.operators import enrich as E
-from newsdesk.sources.landing import land_log
 from newsdesk.sources.tables import SCHEMAS
+from newsdesk.plans import streams as ST
 from newsdesk.streaming import jobs as SJ
 from newsdesk.streaming.log_stream import read_landed, run_available
-from newsdesk.streaming.resume import read_from_committed
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -34,7 +33,7 @@ def _log(spark, start, n, bad_every=5):
 
 
 def _land_file(spark, folder, start, n):
-    land_log(_log(spark, start, n).coalesce(1), folder, records_per_file=1_000_000)
+    _log(spark, start, n).coalesce(1).write.mode("append").parquet(folder)
 
 
 def _rows(df):
@@ -117,14 +116,31 @@ def test_rate_windows_survive_restart(spark, scratch):
     assert sum(r.messages for r in got.collect()) == 20
 
 
-def test_resume_starts_at_end_then_reads_only_new(spark, scratch):
-    pos = f"{scratch}/positions"
-    first = _log(spark, 0, 12)
-    assert read_from_committed(first, pos).count() == 0
-    grown = _log(spark, 0, 20)
-    again = read_from_committed(grown, pos)
-    assert sorted(r.msg_offset for r in again.collect()) == list(range(12, 20))
-    assert read_from_committed(grown, pos).count() == 0
+def test_resume_starts_at_the_end_then_returns_only_new_messages(spark, scratch):
+    folder, base = f"{scratch}/topic_messages.parquet", f"{scratch}/reader"
+
+    def add(rows):
+        df = spark.createDataFrame([(o, p, "latest_news", None, _msg(o), T0) for o, p in rows], SCHEMAS["topic_messages"])
+        df.coalesce(1).write.mode("append").parquet(folder)
+
+    def run():
+        return sorted(r.msg_offset for r in ST.topic_resume(spark, scratch, base).collect())
+
+    add([])
+    assert run() == []  # an empty log still sets the starting point
+    add([(0, 0), (1, 1)])
+    assert run() == [0, 1]
+    add([(2, 0), (3, 2)])  # partition 2 is new, partition 1 silent
+    assert run() == [2, 3]
+    add([(4, 1)])
+    assert run() == [4] and run() == []
+
+
+def test_resume_passes_over_what_the_log_holds_at_first(spark, scratch):
+    _land_file(spark, f"{scratch}/topic_messages.parquet", 0, 5)
+    assert ST.topic_resume(spark, scratch, f"{scratch}/reader").count() == 0
+    _land_file(spark, f"{scratch}/topic_messages.parquet", 5, 3)
+    assert ST.topic_resume(spark, scratch, f"{scratch}/reader").count() == 3
 
 
 def test_stream_dedupe_drops_repeats_within_the_watermark(spark, scratch):
@@ -135,7 +151,7 @@ def test_stream_dedupe_drops_repeats_within_the_watermark(spark, scratch):
             [(o, 0, "latest_news", None, _msg(o, url=u), T0 + dt.timedelta(hours=h)) for o, u, h in rows],
             SCHEMAS["topic_messages"],
         )
-        land_log(df.coalesce(1), folder, records_per_file=1_000_000)
+        df.coalesce(1).write.mode("append").parquet(folder)
 
     batch([(0, "https://a.example/1", 0), (1, "https://a.example/1", 1), (2, "https://a.example/2", 2)])
     batch([(3, "https://a.example/1", 5), (4, "https://a.example/3", 300)])
