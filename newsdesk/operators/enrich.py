@@ -164,3 +164,27 @@ def model_requests(df: DataFrame, content: str = "content") -> DataFrame:
     return m.select("input_sha256", F.explode(F.array(chat(TASK_SUMMARY), chat(TASK_LABEL))).alias("p")).select(
         "p.task", "input_sha256", "p.messages"
     )
+
+
+def enrich_again(processed: DataFrame, archive: DataFrame, replies: DataFrame) -> DataFrame:
+    """Processed rows whose 'unknown' summary or label is filled in where replies exist by now.
+
+    The content comes from the archived article of the same title, url and time (the smallest
+    that passes the gate, if several do). Known values never change, and every row stays.
+    """
+    key = ("title", "url", "published_at")
+    named = F.coalesce(*key).isNotNull()
+    open_row = F.coalesce((F.col("summary") == UNKNOWN) | (F.col("category") == UNKNOWN), F.lit(False)) & named
+    contents = archive.filter(named & passes_gate(F.col("content"))).groupBy(*key).agg(F.min("content").alias("content"))
+    a, b = processed.filter(open_row).alias("a"), contents.alias("b")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in key]
+    found = a.join(b, same, "left").select(
+        *[f"a.{c}" for c in key], F.col("a.summary").alias("old_summary"), F.col("a.category").alias("old_label"), "b.content"
+    )
+    again = enrich(found, replies).select(
+        "title",
+        F.when(F.col("old_summary") == UNKNOWN, F.col("summary")).otherwise(F.col("old_summary")).alias("summary"),
+        F.when(F.col("old_label") == UNKNOWN, F.col("label")).otherwise(F.col("old_label")).alias("category"),
+        "url", "published_at",
+    )
+    return processed.filter(~open_row).select(again.columns).unionByName(again)

@@ -173,3 +173,20 @@ __all__ = [
     "distinct_urls_per_day", "content_profile", "host_counts", "top_urls", "gate", "identity",
     "first_of_each_article", "latest_of_each_article",
 ]
+
+
+def missing_from_archive(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """The valid messages' records that the archive holds too rarely, each as often as it lacks.
+
+    Messages count up and archive rows count down in one aggregation over the five fields,
+    which treats nulls as equal and adds up repeats before the shuffle.
+    """
+    valid = log.filter(M.reject_reason(F.col("value")).isNull())
+    sent = decode(valid, keep=()).select(*M.MESSAGE_FIELDS, F.lit(1).alias("n"))
+    both = sent.unionByName(archive.select(*M.MESSAGE_FIELDS, F.lit(-1).alias("n")))
+    lacking = both.groupBy(*M.MESSAGE_FIELDS).agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
+    # Repeated in two steps, so that no array grows with the number of copies.
+    block = 10_000
+    blocks = lacking.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(block).cast("long"))))
+    copies = F.array_repeat(F.lit(True), F.least(F.lit(block), F.col("n") - F.col("start")).cast("int"))
+    return blocks.withColumn("copy", F.explode(copies)).select("title", "content", "url", "category", "published_at")

@@ -12,6 +12,7 @@ from newsdesk.operators import classifier as CL
 from newsdesk.operators import graph as G
 from newsdesk.operators import log as LOG
 from newsdesk.operators import mentions as MN
+from newsdesk.operators import reading as RD
 from newsdesk.operators import similarity as SIM
 from newsdesk.session import job_dir, materialize, path_exists
 from newsdesk.sources.tables import read_table
@@ -108,3 +109,34 @@ def label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = CL.train(ex.filter(~held))
     scored = CL.predict(model, ex.filter(held))
     return scored.select("url", F.col("category").alias("label"), "predicted")
+
+
+def daily_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most repeated articles of each day and label, with title and summary."""
+    return RD.daily_brief(read_table(spark, tables_dir, "topic_messages"), read_table(spark, tables_dir, "news_processed"))
+
+
+def trending_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words of each day that surge most against the week before."""
+    return RD.trending_terms(read_table(spark, tables_dir, "topic_messages"))
+
+
+def archive_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten archived articles most relevant to each configured search topic."""
+    return RD.archive_search(read_table(spark, tables_dir, "news_articles"), read_table(spark, tables_dir, "feed_topics"))
+
+
+def archive_recover(spark: SparkSession, tables_dir: str, added_dir: str | None = None) -> DataFrame:
+    """Append the valid messages that the archive lacks; return the rows of this run.
+
+    The archive is the stored table plus the rows earlier runs appended to added_dir.
+    """
+    added_dir = added_dir or job_dir(spark, "recovered_articles")
+    archive = read_table(spark, tables_dir, "news_articles")
+    schema = archive.schema.add("run", "string")
+    if path_exists(spark, added_dir):
+        archive = archive.unionByName(spark.read.schema(schema).parquet(added_dir).drop("run"))
+    run = uuid.uuid4().hex
+    missing = LOG.missing_from_archive(read_table(spark, tables_dir, "topic_messages"), archive)
+    missing.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(added_dir)
+    return spark.read.schema(schema).parquet(added_dir).filter(F.col("run") == run).drop("run")

@@ -79,3 +79,11 @@ def archive_backfill_enrich(spark: SparkSession, tables_dir: str, out: str | Non
         "overwrite"
     ).parquet(out)
     return read_path(spark, out, "news_processed")
+
+
+def unknown_reenrich(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Fill in stored 'unknown' summaries and labels that have replies by now, as a new processed table."""
+    out = out or job_dir(spark, "processed_again")
+    processed, archive = (read_table(spark, tables_dir, t) for t in ("news_processed", "news_articles"))
+    E.enrich_again(processed, archive, _replies(spark, tables_dir)).write.parquet(out)
+    return read_path(spark, out, "news_processed")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newsdesk import catalog as C
 from newsdesk.functions.dates import utc_date
+from newsdesk.operators import model_calls as MC
 from newsdesk.operators import triage as T
 from newsdesk.session import job_dir, path_exists
 from newsdesk.sources.tables import read_table
@@ -190,22 +191,57 @@ def new_decisions(processed: DataFrame, replies: DataFrame, decision_log: DataFr
     return critical_decisions(T.routed(todo, replies, C.CRITICAL))
 
 
-def incremental_triage(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Triage only critical articles without a logged decision and append them to the log.
-
-    The log is the stored decision_log table plus the rows earlier runs appended to
-    log_dir. New rows get ids above the log's largest id and the run's time stamp. Articles
-    whose model call failed or is missing are not logged, so the next run tries them again.
-    """
-    log_dir = log_dir or job_dir(spark, "decision_log")
-    log = read_table(spark, tables_dir, "decision_log")
+def log_new_decisions(processed: DataFrame, replies: DataFrame, log: DataFrame, log_dir: str) -> DataFrame:
+    """Append the decisions that neither log nor log_dir has yet to log_dir; return them."""
+    spark = log.sparkSession
     if path_exists(spark, log_dir):
         log = log.unionByName(spark.read.schema(log.schema).parquet(log_dir))
     base = log.agg(F.max("decision_id")).first()[0] or 0
-    new = new_decisions(read_table(spark, tables_dir, "news_processed"), _replies(spark, tables_dir), log)
+    new = new_decisions(processed, replies, log)
     rows = new.filter(F.coalesce("error", F.lit("")) != "model_error").select(
         (F.lit(base + 1) + F.monotonically_increasing_id()).alias("decision_id"), "article_id",
         F.current_timestamp().alias("decided_at"), "category", "action", "severity", "status", "error",
     )
     rows.write.mode("append").parquet(log_dir)
     return spark.read.schema(log.schema).parquet(log_dir).filter(F.col("decision_id") > base)
+
+
+def incremental_triage(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Triage only critical articles without a logged decision and append them to the log.
+
+    The log is the stored decision_log table plus the rows earlier runs appended to
+    log_dir. New rows get ids above the log's largest id and the run's time stamp. Articles
+    whose model call failed or is missing are not logged, so the next run tries them again.
+    """
+    return log_new_decisions(
+        read_table(spark, tables_dir, "news_processed"), _replies(spark, tables_dir), read_table(spark, tables_dir, "decision_log"),
+        log_dir or job_dir(spark, "decision_log"),
+    )
+
+
+def routing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chat requests still needed to route critical articles."""
+    return T.routing_requests(_processed(spark, tables_dir, *C.CRITICAL), _replies(spark, tables_dir))
+
+
+def queue_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per action queue, the articles queued and those still waiting for a decision."""
+    return T.backlog(_processed(spark, tables_dir, *C.CRITICAL), _replies(spark, tables_dir), read_table(spark, tables_dir, "decision_log"))
+
+
+def live_triage(
+    spark: SparkSession, tables_dir: str, client_factory, model: str, base: str | None = None, concurrency: int = 4
+) -> DataFrame:
+    """Ask a live model to route the articles that have no successful reply, then store the decisions.
+
+    client_factory makes a `messages -> str` callable on each executor. Replies are appended to
+    {base}/replies and decisions to {base}/decisions, so a rerun with the same base calls only
+    for what failed or is new. Returns the decisions this run added.
+    """
+    base = base or job_dir(spark, "live_triage")
+    processed, replies, log = (read_table(spark, tables_dir, t) for t in ("news_processed", "model_replies", "decision_log"))
+    if path_exists(spark, f"{base}/replies"):
+        replies = replies.unionByName(spark.read.schema(replies.schema).parquet(f"{base}/replies"))
+    calls = MC.call_model(T.routing_requests(processed, replies), client_factory, model, concurrency)
+    replies = read_table(spark, tables_dir, "model_replies").unionByName(MC.store_replies(calls, f"{base}/replies"))
+    return log_new_decisions(processed, replies, log, f"{base}/decisions")

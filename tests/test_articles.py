@@ -111,6 +111,16 @@ def test_mentions_match_python_regex(spark):
     assert got[(1, 1)] == "ACME" and got[(2, 2)] == "Lumière Bank" and (4, 1) not in got
 
 
+def test_terms_without_letters_are_mentioned_too(spark):
+    # Entities and texts are made up for the test.
+    wl = spark.createDataFrame([(1, "$$", ["Foo"], "org", True), (2, "+++", None, "org", True)],
+                               "entity_id long, entity_name string, aliases array<string>, kind string, active boolean")
+    t = spark.createDataFrame([(0, "foo pays $$ now", None), (1, "a$$b", "(+++)"), (2, "a $ b", "foo")],
+                              "msg_offset long, title string, content string")
+    got = {(r.msg_offset, r.entity_id): r.matched_term for r in MN.mentions(t, wl).collect()}
+    assert got == {(0, 1): "$$", (1, 2): "+++", (2, 1): "Foo"}
+
+
 def test_top_k_per_group_matches_pandas(spark):
     rnd = random.Random(1)
     rows = [("hot" if rnd.random() < 0.6 else f"g{rnd.randrange(5)}", f"u{i}", rnd.randrange(20)) for i in range(500)]

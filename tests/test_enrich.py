@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsdesk.functions.text import WHITESPACE, model_input, passes_gate
 from newsdesk.operators import enrich as E
 from newsdesk.operators import replies as R
+from newsdesk.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -94,6 +95,28 @@ def test_enrichment_keeps_every_row(spark):
     assert E.enrich(msgs, replies).count() == 30
 
 
+def test_gated_rows_do_not_share_a_join_key(spark):
+    rows = E.with_join_key(E.with_model_input(spark.range(500).selectExpr("id", "cast(null as string) as content")))
+    assert rows.select("input_sha256").distinct().count() == 500
+    tasks = rows.repartition(8, "input_sha256").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 150
+
+
+def test_unknown_rows_are_filled_in_once_replies_exist(spark):
+    x = "c" * 60
+    h = hashlib.sha256(x.encode()).hexdigest()
+    replies = spark.createDataFrame([(1, "summary", "m", h, " New ", None, T0), (2, "label", "m", h, "Sports", None, T0)], SCHEMAS["model_replies"])
+    archive = spark.createDataFrame([("t", x, "u", "latest", None), ("t", "short", "u", "latest", None), (None, x, None, "latest", None)],
+                                    SCHEMAS["news_articles"])
+    stored = spark.createDataFrame(
+        [("t", "unknown", "unknown", "u", None), ("t", "Old", "unknown", "u", None), ("t", "Old", "pharma", "u", None),
+         (None, "unknown", "unknown", None, None), ("other", "unknown", "banking", "u", None)], SCHEMAS["news_processed"])
+    once = E.enrich_again(stored, archive, replies)
+    got = sorted((r.title or "", r.summary, r.category) for r in once.collect())
+    assert got == [("", "unknown", "unknown"), ("other", "unknown", "banking"), ("t", "New", "sports"), ("t", "Old", "pharma"), ("t", "Old", "sports")]
+    assert sorted(map(str, E.enrich_again(once, archive, replies).collect())) == sorted(map(str, once.collect()))
+
+
 def test_gated_rows_need_no_model_call(spark):
     msgs = spark.createDataFrame([(0, "short"), (1, None), (2, "q" * 80)], "msg_offset long, content string")
     replies = _replies(spark, [(1, "label", "m", _sha("q" * 80), "sports", None, T0)])

@@ -14,7 +14,7 @@ class ScriptedClient:
         text = messages[-1]["content"]
         if "boom" in text:
             raise TimeoutError("no answer")
-        return "  Sports\n" if messages[0]["content"].startswith("You assign") else f" summary of {len(text)} chars "
+        return "  Sports\n" if messages[0]["content"] == E.LABEL_INSTRUCTION else f" summary of {len(text)} chars "
 
 
 def make_client():
