@@ -15,14 +15,15 @@ MODULES = (messages, enrichment, feeds, triage, tables, streams, articles, opera
 
 
 def jobs() -> dict:
-    """Public functions of the job modules whose first two parameters are (spark, tables_dir)."""
+    """Public functions of the job modules that need no more than (spark, tables_dir)."""
     out = {}
     for m in MODULES:
         for name, f in inspect.getmembers(m, inspect.isfunction):
             if f.__module__ != m.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(f).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = inspect.signature(f).parameters
+            needed = [p.name for p in params.values() if p.default is p.empty]
+            if needed == ["spark", "tables_dir"]:
                 out[name] = f
     return out
 
