@@ -9,11 +9,13 @@ always.
 
 1. Equal sets are told by a 128-bit hash and represented by their smallest key, so a text
    copied a million times is compared once.
-2. In every table, texts with the same key are linked to the smallest and the largest of
-   them, never to each other: the work is linear in the size of a group. Different tables
-   have different ends, so groups stay connected through them.
-3. Both texts of each candidate are read again and their full shingle sets compared.
-4. Components of the confirmed links give each document its group.
+2. In every table, texts with the same key are first compared with the smallest and the
+   largest of them only. That is linear in the size of a group and joins most near copies.
+3. Where texts with the same key still lie in different components, all pairs across the
+   components follow. A sketch of each set rules out most of them: it counts at most the
+   shingles that only one of two sets has, so no similar pair is lost.
+4. Both texts of each candidate are read again and their full shingle sets compared.
+5. Components of the confirmed links give each document its group.
 """
 
 from __future__ import annotations
@@ -31,9 +33,14 @@ from newsdesk.session import materialize
 
 GROUPS = 10
 HASHES_PER_GROUP = 3
+# 64-bit words of a sketch; its bits tell sets of up to about 2,000 shingles apart.
+SKETCH_WORDS = 16
+# Texts of one table group that a task compares with as many others at a time.
+BLOCK_TEXTS = 2_000
 
 SIGNATURE = T.StructType(
-    [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")] + [T.StructField("groups", T.ArrayType(T.LongType()))]
+    [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
+    + [T.StructField(c, T.ArrayType(T.LongType())) for c in ("groups", "sketch")]
 )
 
 
@@ -78,15 +85,23 @@ def _signatures(texts: Texts, size: int) -> pa.Array:
                 salt, factor = mix(np.array([2 * j, 2 * j + 1], np.uint64), 55)
                 smallest = np.minimum.reduceat((shingles ^ salt) * (factor | np.uint64(1)), starts)
                 groups[:, i] = mix(groups[:, i] * np.uint64(3) + smallest)
-    cuts = np.concatenate([[0], np.cumsum(np.where(n > 0, 2 * GROUPS, 0))]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(groups.reshape(-1).view(np.int64)))
-    return pa.StructArray.from_arrays(
-        [pa.array(n.astype(np.int64)), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), lists], names=SIGNATURE.names
-    )
+    # Each shingle flips one bit, so two sketches differ in no more bits than their sets in shingles.
+    sketch = np.zeros(len(texts) * SKETCH_WORDS, np.uint64)
+    place = mix(shingles, 77)
+    word = (place >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    np.bitwise_xor.at(sketch, owner * SKETCH_WORDS + word.astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+
+    def lists(values: np.ndarray, width: int) -> pa.Array:
+        cuts = np.concatenate([[0], np.cumsum(np.where(n > 0, width, 0))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.reshape(-1).view(np.int64)))
+
+    numbers = [pa.array(column.view(np.int64)) for column in (n.astype(np.int64), *sums)]
+    sketches = sketch.reshape(-1, SKETCH_WORDS)[full]
+    return pa.StructArray.from_arrays([*numbers, lists(groups, 2 * GROUPS), lists(sketches, SKETCH_WORDS)], names=SIGNATURE.names)
 
 
 def signature(text: str | Column, shingle_words: int) -> Column:
-    """Struct of the shingle count, a 128-bit hash of the set, and the hashed groups of min-hashes of both collections."""
+    """Struct of the shingle count, a 128-bit hash of the set, the hashed groups of min-hashes of both collections, and the sketch."""
 
     def run(column: pa.Array) -> pa.Array:
         parts = [_signatures(Texts(part), shingle_words) for part in small_arrays(column)]
@@ -114,16 +129,51 @@ def similar(a: str, b: str, shingle_words: int, percent: int) -> Column:
     return F.arrow_udf(run, T.BooleanType())(a, b)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of (key, groups) rows to compare: each text with both ends of its tables' key groups."""
+def table_groups(texts: DataFrame) -> DataFrame:
+    """(bucket, key, low, high) for each table key that several (key, groups) rows have: low and high are its end texts."""
     left = texts.select("key", "groups", F.posexplode(F.slice("groups", 1, GROUPS)).alias("i", "x"))
     keys = left.select("key", "i", "x", F.posexplode(F.slice("groups", GROUPS + 1, GROUPS)).alias("j", "y"))
     keys = keys.select("key", F.xxhash64("i", "j", "x", "y").alias("bucket"))
     ends = keys.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    met = keys.join(ends, "bucket")
+    return keys.join(ends, "bucket")
+
+
+def end_pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs a < b to compare: each text with both ends of its table groups."""
     ends_of_key = F.explode(F.array("low", "high")).alias("end")
-    met = met.select("key", ends_of_key).filter("key != end")
-    return met.select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")).distinct()
+    pairs = met.select("key", ends_of_key).filter("key != end")
+    return pairs.select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")).distinct()
+
+
+def pairs_across(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs a < b of one table group but different components whose sizes and sketches allow the similarity.
+
+    sets: key, n_shingles, sketch. Large groups are compared block by block, in different tasks.
+    """
+    placed = met.select("bucket", "key").join(small_side(found.toDF("key", "component")), "key", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "key"))
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks")
+    divided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks)
+    divided = placed.join(divided.filter("low != high").select("bucket", "blocks"), "bucket")
+    divided = materialize(divided, "divided_groups").join(sets, "key")
+    own, every = F.pmod(F.xxhash64("key"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    columns = ["key", "component", "n_shingles", "sketch"]
+    a = divided.select("bucket", own.alias("i"), every.alias("j"), *columns).alias("a")
+    b = divided.select("bucket", every.alias("i"), own.alias("j"), *columns).alias("b")
+    total, gap = F.expr("a.n_shingles + b.n_shingles"), F.expr("abs(a.n_shingles - b.n_shingles)")
+    bits = F.expr(" + ".join(f"bit_count(a.sketch[{w}] ^ b.sketch[{w}])" for w in range(SKETCH_WORDS)))
+    # Sets that share percent of their union differ in at most this part of their summed sizes.
+    across = a.join(b, ["bucket", "i", "j"]).filter("a.key < b.key and a.component != b.component")
+    across = across.filter((100 + percent) * gap <= (100 - percent) * total).filter((100 + percent) * bits <= (100 - percent) * total)
+    return across.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+
+
+def confirmed(rows: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The stored pairs (a, b) whose texts, among the (key, text) rows, are similar."""
+    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate_keys")
+    texts = materialize(rows.join(small_side(named), "key", "left_semi"), "candidate_texts")
+    compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return materialize(compared.filter(similar("text_a", "text_b", shingle_words, percent)).select("a", "b"), "similar_pairs")
 
 
 def group_near_duplicates(
@@ -141,12 +191,15 @@ def group_near_duplicates(
     same = ["n_shingles", "set_a", "set_b"]
     sets = materialize(signed.filter("n_shingles > 0").groupBy(same).agg(F.min("key").alias("first")), "shingle_sets")
     members = signed.join(small_side(sets), same, "left")
-    pairs = materialize(candidate_pairs(members.filter("key = first").select("key", "groups")), "candidates")
-    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate_keys")
-    texts = materialize(rows.join(small_side(named), "key", "left_semi"), "candidate_texts")
-    compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = compared.filter(similar("text_a", "text_b", shingle_words, percent)).select("a", "b")
-    found = components(links).withColumnRenamed("node", "first")
+    firsts = members.filter("key = first")
+    met = materialize(table_groups(firsts.select("key", "groups")), "table_groups")
+    links = confirmed(rows, materialize(end_pairs(met), "candidates"), shingle_words, percent)
+    found = components(links)
+    across = materialize(pairs_across(met, firsts.select("key", "n_shingles", "sketch"), found, percent), "candidates")
+    more = confirmed(rows, across, shingle_words, percent)
+    if not more.isEmpty():
+        found = components(links.union(more))
+    found = found.withColumnRenamed("node", "first")
     component = F.coalesce("component", "first", "key")
     return members.join(small_side(found), "first", "left").select(
         F.col("key").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("key")).alias("kept")

@@ -42,6 +42,17 @@ def test_groups_equal_those_of_all_pairs(spark, k):
     assert {r.doc_id: tuple(r)[1:] for r in got} == brute_force(texts, k)
 
 
+def test_near_copies_whose_table_groups_all_have_other_ends(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    # Texts 80 and 81 share 90 %. All others hold parts of both, but are not similar to any text.
+    texts = {n: " ".join(rng.sample(words[:270], 190)) for n in range(162)} | {80: " ".join(words), 81: " ".join(words[:270])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates.group_near_duplicates(docs, shingle_words=1).collect()}
+    assert got == brute_force(texts, 1) and got[81][1] == 80
+
+
 def test_many_copies_and_odd_keys(spark):
     rows = [(i, "the same old words again and again") for i in range(500)] + [(None, "alone in here"), (3, "another text of three"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
