@@ -12,13 +12,17 @@ licence file, by a join of the folders' paths.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.session import materialize
 
+RESERVED = "All-Rights-Reserved"
 # The usual wording of short notices and of the opening of full texts.
 TEMPLATES = {
+    RESERVED: ["All rights reserved.", "Copyright (c). All rights reserved."],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International"],
@@ -28,7 +32,10 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["This work is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
 }
-SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|creative commons|permission is hereby|redistribution and use"
+# Template words that tell nothing by themselves; "mit" is also German for "with", so only MIT in capitals counts.
+ORDINARY = set("a all and any are by c forms in is mit of or person the this to under use v with without work".split())
+TELLING = sorted({w for own in TEMPLATES.values() for t in own for w in re.findall("[a-z]+", t.lower())} - ORDINARY)
+SPEAKS_OF_LICENCE = rf"\bMIT\b|(?i)licen[cs]e|copyright|\b(?:{'|'.join(TELLING)})\b"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([-._].*)?$"
 
 
@@ -63,7 +70,7 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text") -> D
     """For each path: license, how it was found (notice, folder or null) and from which folder.
 
     Of several licences in one file the most similar notice wins, then the first name in
-    order. Null paths are left out; rows that repeat a path count as one file. A null or
+    order; reserved rights count only in a file that grants no licence. Null paths are left out; rows that repeat a path count as one file. A null or
     empty text has no notice, but may inherit one.
     """
     named = files.filter(F.col(path).isNotNull()).select(F.col(path).alias("path"), F.col(text).alias("text"))
@@ -72,7 +79,7 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text") -> D
     parts = named.select("path", F.explode(F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines)).alias("notice"))
     found = materialize(parts.filter(F.rlike("notice", F.lit(SPEAKS_OF_LICENCE))).withColumn("id", F.sha2("notice", 256)), "notices")
     scored = found.select("path", "id").join(score_notices(found.select("id", "notice")), "id")
-    best = scored.groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best"))
+    best = scored.groupBy("path").agg(F.min(F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license")).alias("best"))
     own = materialize(best.select("path", "best.license"), "own_licenses")
 
     folder = F.when(F.contains("path", F.lit("/")), F.regexp_replace("path", r"/[^/]*$", "")).otherwise("")

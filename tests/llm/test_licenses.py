@@ -32,6 +32,16 @@ def test_notices_and_inheritance(spark):
     }
 
 
+def test_reserved_rights_are_a_notice_unless_a_licence_is_granted(spark):
+    # Files made up for the test.
+    files = [("LICENSE", "Released under the MIT License."), ("a.txt", "prose\nAll rights reserved."), ("b.txt", "ein Text mit Worten"),
+             ("c.txt", "All rights reserved.\nLicensed under the Apache License, Version 2.0.")]
+    got = licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: (r.license, r.found_by) for r in got} == {
+        "LICENSE": ("MIT", "notice"), "a.txt": ("All-Rights-Reserved", "notice"), "b.txt": ("MIT", "folder"), "c.txt": ("Apache-2.0", "notice"),
+    }
+
+
 def test_no_notice_anywhere_and_empty_table(spark):
     files = spark.createDataFrame([("a/b", "text")], "path string, text string")
     assert [tuple(r) for r in licenses.file_licenses(files).collect()] == [("a/b", None, None, None)]
