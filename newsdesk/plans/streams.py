@@ -100,11 +100,13 @@ def message_rate_windows(spark: SparkSession, tables_dir: str, base: str | None
     return SJ.latest_windows(spark, f"{base}/windows")
 
 
-def stream_dedupe(spark: SparkSession, tables_dir: str, base: str | None = None, delay: str = "3 days") -> DataFrame:
-    """Drop repeated articles from the message stream, with state bounded by a watermark."""
+def stream_dedupe(
+    spark: SparkSession, tables_dir: str, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Drop repeated articles from the message stream; the files of the log may come in any order of time."""
     base = base or job_dir(spark, "stream_dedupe")
-    run_available(SJ.dedupe(_log(spark, tables_dir), f"{base}/deduped", f"{base}/_checkpoints/dedupe", delay))
-    return spark.read.parquet(f"{base}/deduped").select("msg_offset", "kafka_ts", "article_id", "url", "title", "category")
+    run_available(SJ.first_copies(_log(spark, tables_dir, files_per_batch), f"{base}/first_copies", f"{base}/_checkpoints/first_copies"))
+    return SJ.stored_first_copies(spark, f"{base}/first_copies").select("msg_offset", "kafka_ts", "article_id", "url", "title", "category")
 
 
 def topic_resume(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:

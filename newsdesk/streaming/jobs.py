@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from newsdesk.functions import messages as M
 from newsdesk.operators import enrich as E
 from newsdesk.operators import log as LOG
+from newsdesk.session import path_exists
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -110,15 +111,53 @@ def latest_windows(spark, out: str) -> DataFrame:
     return stored.groupBy("window_start", "category").agg(F.max_by("messages", "batch_id").alias("messages"))
 
 
+def _articles(log: DataFrame) -> DataFrame:
+    d = LOG.decode(log, ("url", "title", "category"), keep=("msg_offset", "kafka_ts", "value"))
+    return d.select(
+        "msg_offset", "kafka_ts", M.article_id(F.col("url"), F.col("value")).alias("article_id"), "url", "title", "category"
+    ).filter(F.col("article_id").isNotNull())
+
+
+def first_copies(log: DataFrame, out: str, checkpoint: str):
+    """Keep the first copy of every article by kafka_ts, in whatever order and batches the copies arrive.
+
+    Each micro-batch is joined with the articles stored so far and adds those that are new or
+    earlier than the stored copy (stored_first_copies reads the earliest of each). No message is
+    too late, and what a long log needs lies in the store, not in memory.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = _stored_articles(batch.sparkSession, out).filter(F.col("batch_id") < batch_id) if path_exists(batch.sparkSession, out) else None
+        first = _earliest(batch)
+        if earlier is not None:
+            seen = earlier.groupBy("article_id").agg(F.min(F.struct("kafka_ts", "msg_offset")).alias("seen"))
+            first = first.join(seen, "article_id", "left").filter(F.col("seen").isNull() | (F.struct("kafka_ts", "msg_offset") < F.col("seen")))
+        _overwrite_batch(first.drop("seen"), out, batch_id)
+
+    return _articles(log).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
+def _earliest(articles: DataFrame) -> DataFrame:
+    first = F.min(F.struct("kafka_ts", "msg_offset", "url", "title", "category")).alias("first")
+    return articles.groupBy("article_id").agg(first).select("article_id", "first.*")
+
+
+def _stored_articles(spark, out: str) -> DataFrame:
+    schema = "article_id string, kafka_ts timestamp, msg_offset long, url string, title string, category string, batch_id long"
+    return spark.read.schema(schema).parquet(out)
+
+
+def stored_first_copies(spark, out: str) -> DataFrame:
+    """The first copy of each article that first_copies stored."""
+    return _earliest(_stored_articles(spark, out))
+
+
 def dedupe(log: DataFrame, out: str, checkpoint: str, delay: str = "3 days"):
     """Drop repeated articles by article id, keeping state only within a watermark on kafka_ts.
 
     A repeat arriving more than `delay` after the watermark has passed its first copy is
-    treated as new; messages later than the watermark itself are dropped by the stream.
+    treated as new; messages later than the watermark itself are dropped by the stream. It suits
+    a live topic, which arrives nearly in time order; first_copies takes any order.
     """
-    d = LOG.decode(log, ("url", "title", "category"), keep=("msg_offset", "kafka_ts", "value"))
-    keyed = d.select(
-        "msg_offset", "kafka_ts", M.article_id(F.col("url"), F.col("value")).alias("article_id"), "url", "title", "category"
-    ).filter(F.col("article_id").isNotNull())
-    deduped = keyed.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(["article_id"])
+    deduped = _articles(log).withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(["article_id"])
     return deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")

@@ -143,6 +143,16 @@ def test_resume_passes_over_what_the_log_holds_at_first(spark, scratch):
     assert ST.topic_resume(spark, scratch, f"{scratch}/reader").count() == 3
 
 
+def test_stream_dedupe_gives_the_same_articles_in_batches_of_any_order(spark, scratch):
+    for start in (400, 0, 200):  # the newest file is read first
+        _land_file(spark, f"{scratch}/topic_messages.parquet", start, 6)
+    by_file = ST.stream_dedupe(spark, scratch, f"{scratch}/by_file", files_per_batch=1)
+    at_once = ST.stream_dedupe(spark, scratch, f"{scratch}/at_once")
+    assert _rows(by_file) == _rows(at_once)
+    urls = [r.url for r in by_file.collect()]
+    assert len(urls) == len(set(urls)) == 8 and by_file.filter("msg_offset < 6").count() == 5
+
+
 def test_stream_dedupe_drops_repeats_within_the_watermark(spark, scratch):
     folder, out, ck = f"{scratch}/log", f"{scratch}/dedup", f"{scratch}/ck"
 
