@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +58,10 @@ class ByteLevelModel:
         for token, i in vocabulary.items():
             self.token_bytes[i] = bytes(byte_of[c] for c in token if c in byte_of)
 
-    def __call__(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(pieces, add_special_tokens=False)]
+    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and how many each piece has."""
+        found = self.model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.int64), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
 
 
 class SentencePieceModel:
@@ -74,8 +77,10 @@ class SentencePieceModel:
             byte = self.model.is_byte(i)
             self.token_bytes.append(bytes([int(piece[3:-1], 16)]) if byte else piece.replace("▁", " ").encode())
 
-    def __call__(self, pieces: list[str]) -> list[list[int]]:
-        return self.model.encode([p[1:] for p in pieces], num_threads=1)
+    def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and how many each piece has."""
+        found = self.model.encode([p[1:] for p in pieces], num_threads=1)
+        return np.array(list(chain.from_iterable(found)), np.int64), np.array(list(map(len, found)))
 
 
 class Aligner:
@@ -84,7 +89,7 @@ class Aligner:
     The pieces seen so far are kept for the next texts, up to PIECES_KEPT of them.
     """
 
-    PIECES_KEPT = 100_000
+    PIECES_KEPT = 250_000
     PIECES_AT_ONCE = 2_000
     _cut = re.compile(r"(?<=[^ ]) (?=\S)")
 
@@ -102,14 +107,17 @@ class Aligner:
 
     def learn(self, pieces: list[str]) -> None:
         """Tokenize and align pieces, each of which starts with a space."""
-        found = self.a(pieces), self.b(pieces)
-        tables = self.a.token_bytes, self.b.token_bytes
-        good = [all(b"".join([t[i] for i in ids]) == p.encode() for t, ids in zip(tables, both)) for p, *both in zip(pieces, *found)]
+        found, good = [self.a(pieces), self.b(pieces)], np.ones(len(pieces), bool)
+        for model, (ids, n) in zip((self.a, self.b), found):
+            table = model.token_bytes
+            if b"".join([table[i] for i in ids.tolist()]) != "".join(pieces).encode():
+                cuts = np.concatenate([[0], np.cumsum(n)]).tolist()
+                good &= [b"".join([table[i] for i in ids[x:y]]) == p.encode() for p, x, y in zip(pieces, cuts, cuts[1:])]
         ids, owners, ends = [], [], []
-        for side, lengths in zip(found, self.lengths):
-            side = [x if ok else [] for x, ok in zip(side, good)]
-            owners.append(np.repeat(np.arange(len(pieces)), [len(x) for x in side]))
-            ids.append(np.array([i for x in side for i in x], np.int64))
+        for (side, n), lengths in zip(found, self.lengths):
+            owner = np.repeat(np.arange(len(pieces)), n)
+            owners.append(owner[good[owner]])
+            ids.append(side[good[owner]])
             ends.append(np.cumsum(lengths[ids[-1]]))  # the good pieces, laid end to end
         starts = [end - lengths[i] for end, lengths, i in zip(ends, self.lengths, ids)]
         group = coalesce(np.concatenate(starts), np.concatenate(ends))
