@@ -32,7 +32,7 @@ from newsdesk.llm.columns import ddl, read_columns
 from newsdesk.llm.lattice import Lattices, Pieces
 from newsdesk.session import materialize
 
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 500_000
 ROUNDS = 2  # of estimating the pieces' probabilities
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -106,9 +106,9 @@ def learn_pieces(words: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) ->
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "times"])
 
         expected = words.filter("learned > 0").select("word").mapInArrow(run, "piece bigint, times double")
-        rows = expected.groupBy("piece").agg(F.sum("times").alias("times")).toPandas()
+        rows = expected.groupBy("piece").agg(F.sum("times").alias("times")).toArrow()
         counts = np.zeros(len(pieces))
-        counts[rows["piece"]] = rows["times"]
+        counts[rows.column("piece").to_numpy()] = rows.column("times").to_numpy()
         scores = PieceScores(pieces, counts, n_words + 1)
     return scores
 
@@ -180,8 +180,8 @@ def score_texts(
     documents = kept.filter("_training").count()
     scored, end = score_words(words, vocabulary_pieces(vocabulary_path), documents)
 
-    top = frequent(scored, frequent_words).toPandas().sort_values("word")
-    held = spark.sparkContext.broadcast([top[c].to_numpy() for c in ("word", "known", "base", "score")])
+    top = frequent(scored, frequent_words).select("word", "known", "base", "score").toArrow().sort_by("word")
+    held = spark.sparkContext.broadcast([c.to_numpy() for c in top.columns])
     at_end = [end["n_known"], end["base_score"], end["score"]]
 
     def run(batches):
