@@ -25,16 +25,31 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode(value: Column) -> Column:
-    """Struct of the five fields; null when the payload is not exactly one UTF-8 JSON object.
+def decode_once(value: Column, fields=MESSAGE_FIELDS) -> Column:
+    """Array of one struct of the fields, null when the payload is not exactly one UTF-8 JSON object.
 
-    The parser stops at the end of the first value, so the payload is read as the elements
-    of an array: text after the object or a second object then shows.
+    The parser stops at the end of the first value, so the payload is read as the first
+    element of an array that ends with a mark of its own. Text after the object, a second
+    object or a bracket that closes the array early leaves the mark out of its place.
+    Expand the array with inline to have the payload parsed once for all fields.
     """
     text = _text(value)
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    found = F.from_json(wrapped, T.ArrayType(MESSAGE_SCHEMA), {"allowSingleQuotes": "false"})
-    return F.when(F.is_valid_utf8(text) & (F.size(found) == 1), F.get(found, F.lit(0)))
+    mark = F.hex(F.xxhash64(value))
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in dict.fromkeys((*fields, "title"))])
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"title":"'), mark, F.lit('"}]'))
+    found = F.from_json(wrapped, T.ArrayType(schema), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    read = F.struct(found.alias("found"), mark.alias("mark"), F.is_valid_utf8(text).alias("utf8"))
+
+    def checked(r: Column) -> Column:
+        whole = (F.size(r["found"]) == 2) & (F.get(r["found"], F.lit(1))["title"] == r["mark"])
+        return F.when(r["utf8"] & whole, F.get(r["found"], F.lit(0)))
+
+    return F.transform(F.array(read), checked)
+
+
+def decode(value: Column) -> Column:
+    """Struct of the five fields; null when the payload is not exactly one UTF-8 JSON object."""
+    return F.get(decode_once(value), F.lit(0))
 
 
 def is_json_object(value: Column) -> Column:

@@ -17,7 +17,9 @@ from newsdesk.functions.timeparse import parse_instant, seconds_between
 
 def decode(log: DataFrame, fields=M.MESSAGE_FIELDS, keep=("msg_offset",)) -> DataFrame:
     """Decoded article fields per message; malformed payloads give all-null fields."""
-    return log.select(*keep, *M.decoded_fields(F.col("value"), fields))
+    kept = [F.col(c).alias(f"_{c}") for c in keep]  # a kept column may have a field's name
+    read = log.select(*kept, F.inline(M.decode_once(F.col("value"), fields)))
+    return read.select(*[F.col(f"_{c}").alias(c) for c in keep], *fields)
 
 
 def validate(log: DataFrame, keep=("msg_offset",)) -> DataFrame:

@@ -28,27 +28,36 @@ ARTICLE_SCHEMA = T.StructType(
 _ELEMENT_SCHEMA = T.StructType(
     [T.StructField("source", T.StructType([T.StructField("name", S)]))] + list(ARTICLE_SCHEMA.fields)
 )
-# The body read as the one element of an array, so that text after the object shows. Articles
-# stay JSON text at first: an element that is no object then spoils none of the others.
-_BODY_SCHEMA = "array<struct<articles:array<string>>>"
 
 
-def _objects(body: Column) -> Column:
-    """[struct<articles>] when the body is exactly one JSON object; another size or null otherwise."""
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    return F.from_json(wrapped, _BODY_SCHEMA, {"allowSingleQuotes": "false"})
+def _read(body: Column, kind: str) -> Column:
+    """[struct<articles>] of a body that is exactly one JSON object, its elements read as `kind`; else empty or null.
+
+    The body stands first in an array that ends with a mark of its own, so text after the
+    object shows. Elements are read one by one: one that is no object spoils none of the others.
+    """
+    mark = F.hex(F.xxhash64(body))
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    schema = f"array<struct<articles:array<{kind}>,mark:string>>"
+    found = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(found) == 2) & F.get(found, F.lit(0)).isNotNull() & (F.get(found, F.lit(1))["mark"] == mark)
+    return F.when(whole, F.slice(found, 1, 1))
 
 
 def is_object(body: Column) -> Column:
     """True when the body is exactly one JSON object."""
-    found = _objects(body)
-    return F.coalesce((F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull(), F.lit(False))
+    return _read(body, "string").isNotNull()
 
 
 def article_texts(body: Column) -> Column:
-    """JSON text of each element of 'articles'; null when the body is no object or holds no array there."""
-    found = _objects(body)
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0))["articles"])
+    """JSON text of each element of 'articles', null for texts that hold JSON; null when the body is no object or holds no array there.
+
+    Elements are read a second time as variants to tell such a text from an object. Variants
+    know no repeated keys: in a body that repeats one, every element counts as what its text is.
+    """
+    texts, values = F.get(_read(body, "string"), F.lit(0))["articles"], F.get(_read(body, "variant"), F.lit(0))["articles"]
+    objects = F.zip_with(texts, values, lambda text, value: F.when(F.schema_of_variant(value) != "STRING", text))
+    return F.when(values.isNull(), texts).otherwise(objects)
 
 
 def _element(text: Column) -> Column:

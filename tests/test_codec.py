@@ -47,6 +47,21 @@ def test_decode_and_validate_boundary_payloads(spark):
     assert dec[10] == (None,) * 5 and val[10] == "invalid_utf8"
 
 
+def test_anything_beside_one_object_is_rejected(spark):
+    # Payloads made up for the test.
+    good = '{"title":"x","content":null,"url":null,"published_at":null,"category":null}'
+    bad = [good + x for x in ("]", "] junk", "]}", " junk", "," + good, "," + good + "]", "}")] + [good.replace('"x"', "NaN"), "[" + good, f'"{good}"']
+    log = _log(spark, [good.encode(), f" \n{good} ".encode(), *(x.encode() for x in bad)])
+    valid = {r.msg_offset for r in LOG.validate(log).collect() if r.valid}
+    titled = {r.msg_offset for r in LOG.decode(log, ("url", "title")).collect() if r.title == "x"}
+    assert valid == titled == {0, 1}
+
+
+def test_a_payload_is_parsed_once_for_all_fields(spark):
+    plan = LOG.decode(_log(spark, [b"{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40))
 
 

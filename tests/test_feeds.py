@@ -64,6 +64,13 @@ def test_odd_elements_keep_their_place_and_spoil_no_article(spark):
     assert len(messages) == 5 and json.loads(messages[0].value) == dict.fromkeys(("title", "content", "url", "published_at")) | {"category": "t"}
 
 
+def test_text_elements_and_text_after_the_body_are_no_articles(spark):
+    # Reply bodies made up for the test.
+    bodies = ['{"articles": ["{\\"title\\": \\"x\\"}", {"title": "y"}]}', '{"articles": [{"title": "z"}]}] junk', '{"articles": [{"title": NaN}]}']
+    r = spark.createDataFrame([(i, "t", "en", 200, T0, b) for i, b in enumerate(bodies)], _responses(spark).schema)
+    assert {(x.response_id, x.pos, x.title) for x in FEED.explode_articles(r).collect()} == {(0, 0, None), (0, 1, "y")}
+
+
 def test_latest_keeps_string_urls_and_their_newest_time(spark):
     got = [(x.topic, x.rank, x.url) for x in FD.latest(_responses(spark), 10).orderBy("topic", "rank").collect()]
     # u1 seen twice: its newest time wins; the numeric url and the unreadable time drop out
