@@ -146,6 +146,11 @@ def prompts(df: DataFrame) -> DataFrame:
     )
 
 
+def reply_items(reply: Column) -> Column:
+    """Distinct stripped, lower-cased, non-empty names in a comma-separated reply."""
+    return F.array_distinct(F.filter(F.transform(F.split(reply, ","), lambda i: F.lower(strip_ws(i))), lambda i: i != ""))
+
+
 def routed(articles: DataFrame, replies: DataFrame, categories=C.CRITICAL) -> DataFrame:
     """Attach the routing reply to critical articles (one join for all categories).
 
@@ -165,9 +170,7 @@ def routed(articles: DataFrame, replies: DataFrame, categories=C.CRITICAL) -> Da
     r = F.col(cols[C.ROUTE_TASK[categories[0]]])
     for c in categories[1:]:
         r = F.when(F.col("category") == c, F.col(cols[C.ROUTE_TASK[c]])).otherwise(r)
-    items = F.array_distinct(
-        F.filter(F.transform(F.split(R.reply_text(r), ","), lambda i: F.lower(strip_ws(i))), lambda i: i != "")
-    )
+    items = reply_items(R.reply_text(r))
     empty = F.array().cast("array<string>")
     return (
         df.withColumn("failed", ~R.reply_ok(r))
