@@ -12,8 +12,9 @@ always.
 2. In every table, texts with the same key are first compared with the smallest and the
    largest of them only. That is linear in the size of a group and joins most near copies.
 3. Where texts with the same key still lie in different components, all pairs across the
-   components follow. A sketch of each set rules out most of them: it counts at most the
-   shingles that only one of two sets has, so no similar pair is lost.
+   components follow.
+   In both steps a sketch of each set rules out most pairs: it counts at most the shingles
+   that only one of two sets has, so no similar pair is lost.
 4. Both texts of each candidate are read again and their full shingle sets compared.
 5. Components of the confirmed links give each document its group.
 """
@@ -138,11 +139,24 @@ def table_groups(texts: DataFrame) -> DataFrame:
     return keys.join(ends, "bucket")
 
 
-def end_pairs(met: DataFrame) -> DataFrame:
-    """Distinct pairs a < b to compare: each text with both ends of its table groups."""
+def may_be_similar(percent: int) -> Column:
+    """False where the sizes and sketches of the sets a and b rule out that they share percent of their union."""
+    total, gap = F.expr("a.n_shingles + b.n_shingles"), F.expr("abs(a.n_shingles - b.n_shingles)")
+    bits = F.expr(" + ".join(f"bit_count(a.sketch[{w}] ^ b.sketch[{w}])" for w in range(SKETCH_WORDS)))
+    # Similar sets differ in at most this part of their summed sizes.
+    return ((100 + percent) * gap <= (100 - percent) * total) & ((100 + percent) * bits <= (100 - percent) * total)
+
+
+def end_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs a < b to compare: each text with both ends of its table groups, if sizes and sketches allow it.
+
+    sets: key, n_shingles, sketch.
+    """
     ends_of_key = F.explode(F.array("low", "high")).alias("end")
     pairs = met.select("key", ends_of_key).filter("key != end")
-    return pairs.select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")).distinct()
+    pairs = pairs.select(F.least("key", "end").alias("low"), F.greatest("key", "end").alias("high")).distinct()
+    known = pairs.join(sets.alias("a"), F.col("low") == F.col("a.key")).join(sets.alias("b"), F.col("high") == F.col("b.key"))
+    return known.filter(may_be_similar(percent)).select(F.col("low").alias("a"), F.col("high").alias("b"))
 
 
 def pairs_across(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
@@ -160,11 +174,7 @@ def pairs_across(met: DataFrame, sets: DataFrame, found: DataFrame, percent: int
     columns = ["key", "component", "n_shingles", "sketch"]
     a = divided.select("bucket", own.alias("i"), every.alias("j"), *columns).alias("a")
     b = divided.select("bucket", every.alias("i"), own.alias("j"), *columns).alias("b")
-    total, gap = F.expr("a.n_shingles + b.n_shingles"), F.expr("abs(a.n_shingles - b.n_shingles)")
-    bits = F.expr(" + ".join(f"bit_count(a.sketch[{w}] ^ b.sketch[{w}])" for w in range(SKETCH_WORDS)))
-    # Sets that share percent of their union differ in at most this part of their summed sizes.
-    across = a.join(b, ["bucket", "i", "j"]).filter("a.key < b.key and a.component != b.component")
-    across = across.filter((100 + percent) * gap <= (100 - percent) * total).filter((100 + percent) * bits <= (100 - percent) * total)
+    across = a.join(b, ["bucket", "i", "j"]).filter("a.key < b.key and a.component != b.component").filter(may_be_similar(percent))
     return across.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
 
@@ -193,9 +203,10 @@ def group_near_duplicates(
     members = signed.join(small_side(sets), same, "left")
     firsts = members.filter("key = first")
     met = materialize(table_groups(firsts.select("key", "groups")), "table_groups")
-    links = confirmed(rows, materialize(end_pairs(met), "candidates"), shingle_words, percent)
+    sketched = firsts.select("key", "n_shingles", "sketch")
+    links = confirmed(rows, materialize(end_pairs(met, sketched, percent), "candidates"), shingle_words, percent)
     found = components(links)
-    across = materialize(pairs_across(met, firsts.select("key", "n_shingles", "sketch"), found, percent), "candidates")
+    across = materialize(pairs_across(met, sketched, found, percent), "candidates")
     more = confirmed(rows, across, shingle_words, percent)
     if not more.isEmpty():
         found = components(links.union(more))

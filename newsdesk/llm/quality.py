@@ -235,6 +235,13 @@ def judge(docs: DataFrame, rules: list[list[Condition]], text: str = "text") ->
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def passing(docs: DataFrame, rules: list[list[Condition]], text: str = "text") -> DataFrame:
+    """The rows that judge() would keep, with their own columns only; each text is held once."""
+    measured = with_statistics(docs, text, into="_statistics")
+    stats = F.col("_statistics")
+    return measured.filter(~base_failed(stats) & rule_expression(rules, stats).isNull()).drop("_statistics")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by rules learned from the labelled ones."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")

@@ -1,3 +1,9 @@
+import math
+import re
+from collections import Counter
+
+import pytest
+
 from newsdesk.llm import licenses
 
 # Files made up for the test.
@@ -42,6 +48,32 @@ def test_reserved_rights_are_a_notice_unless_a_licence_is_granted(spark):
     }
 
 
+def test_versions_and_variants_are_told_apart():
+    # Notices made up for the test.
+    for notice, license in {
+        "GNU General Public License, version 2": "GPL-2.0", "GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "BSD with two conditions": None, "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "GNU General Public License": None,
+        "Creative Commons Attribution Non-Commercial 4.0": "CC-BY-NC-4.0", "GNU General Public License version 7": None, "": None,
+    }.items():
+        assert (licenses.score_notice(notice) or (None,))[0] == license, notice
+    for license, own in licenses.TEMPLATES.items():
+        assert {licenses.score_notice(t)[0] for t in own} == {license}
+
+
+def test_cosines_equal_a_plain_version():
+    texts = [Counter(re.findall(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*", t.lower().replace(".0", "").replace("v3", "v 3").replace("v2", "v 2"))) for own in licenses.TEMPLATES.values() for t in own]
+
+    def vector(words):
+        return {w: n * math.log((len(texts) + 1) / max(1, sum(w in t for t in texts))) for w, n in words.items()}
+
+    notice = vector(Counter("licensed under the gnu gpl version 3".split()))
+    best = max(
+        sum(x * vector(t).get(w, 0) for w, x in notice.items()) / math.hypot(*notice.values()) / math.hypot(*vector(t).values())
+        for t in texts if "3" in t and not set(t) & licenses.VARIANTS
+    )
+    assert licenses.score_notice("Licensed under the GNU GPL version 3")[1] == pytest.approx(best)
+
+
 def test_no_notice_anywhere_and_empty_table(spark):
     files = spark.createDataFrame([("a/b", "text")], "path string, text string")
     assert [tuple(r) for r in licenses.file_licenses(files).collect()] == [("a/b", None, None, None)]
