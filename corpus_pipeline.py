@@ -22,8 +22,7 @@ from newsdesk.session import materialize, table_path
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the rules learned from the labelled ones among them."""
     rules = quality.rules_from_labels(docs, read_columns(spark, tables_dir, "labels", "doc_id", "quality"))
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return quality.judge(rows, rules).filter("kept").select("document.*")
+    return quality.passing(docs, rules)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
