@@ -9,9 +9,9 @@ from __future__ import annotations
 import inspect
 import sys
 
-from newsdesk.plans import articles, enrichment, feeds, messages, operations, streams, tables, triage
+from newsdesk.plans import articles, enrichment, feeds, messages, operations, review, streams, tables, triage, unanswered
 
-MODULES = (messages, enrichment, feeds, triage, tables, streams, articles, operations)
+MODULES = (messages, enrichment, feeds, triage, tables, streams, articles, operations, review, unanswered)
 
 
 def jobs() -> dict:
