@@ -12,6 +12,7 @@ streaming.log_stream.read_kafka with a processing-time trigger.
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from newsdesk.functions.messages import MESSAGE_FIELDS
 from newsdesk.operators import enrich as E
 from newsdesk.operators import replies as R
 from newsdesk.session import job_dir, path_exists
-from newsdesk.sources.tables import read_table
+from newsdesk.sources.tables import SCHEMAS, read_table
 from newsdesk.streaming import jobs as SJ
+from newsdesk.streaming import waiting as WT
 from newsdesk.streaming.log_stream import read_landed, run_available
 
 
@@ -84,6 +86,42 @@ def news_enrich_stream(spark: SparkSession, tables_dir: str, base: str | None =
     return spark.read.parquet(f"{base}/processed").select("msg_offset", "title", "summary", "category", "url", "published_at")
 
 
+def enrich_late_replies(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Enrich the stored log while replies still come in: each message waits for its own, up to a day.
+
+    Both tables are read as streams to their ends, then the clock is set past the last
+    deadline, which ends every wait. With the same base a rerun resumes and adds only
+    messages that have not left yet.
+    """
+    base = base or job_dir(spark, "enrich_late_replies")
+    clock, processed = f"{base}/clock", (f"{base}/processed", f"{base}/processed_gated")
+
+    def set_clock(time) -> None:
+        spark.createDataFrame([(time,)], "clock timestamp").coalesce(1).write.mode("append").parquet(clock)
+
+    def run() -> None:
+        replies = spark.readStream.schema(SCHEMAS["model_replies"]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{tables_dir}/model_replies.parque[t]")
+        ticks = spark.readStream.schema("clock timestamp").parquet(clock)
+        run_available(WT.enrich_when_answered(_log(spark, tables_dir), replies, ticks, processed[0], f"{base}/_checkpoints/waiting"))
+
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        if not path_exists(spark, clock):
+            set_clock(None)
+        run()
+        last = read_table(spark, tables_dir, "topic_messages").agg(F.max("kafka_ts")).first()[0]
+        if last is not None:
+            set_clock(last + WT.WAIT + timedelta(seconds=1))
+            run()
+    finally:
+        spark.conf.set(store, before)
+    run_available(WT.pass_gated(_log(spark, tables_dir), processed[1], f"{base}/_checkpoints/gated"))
+    stored = [spark.read.schema(WT.LEFT).parquet(path) for path in processed]
+    return stored[0].unionByName(stored[1])
+
+
 def stream_throttle(
     spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int = 1
 ) -> DataFrame:
