@@ -115,7 +115,11 @@ def windows(values: np.ndarray, groups: np.ndarray, size: int) -> tuple[np.ndarr
 def small_batches(
     batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most max_bytes of text, or a single row."""
+    """Cut record batches so that each holds at most max_bytes of text, or a single row.
+
+    Memory of a batch that is done with goes back to the system: Python workers outlive their
+    tasks, and what Arrow keeps for later would add up beside the next operator's.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         ends, at = np.cumsum(sizes, dtype=np.int64), 0
@@ -124,6 +128,7 @@ def small_batches(
             stop = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+        pa.default_memory_pool().release_unused()
 
 
 def small_arrays(column: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
