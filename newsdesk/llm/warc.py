@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.llm.columns import read_columns, small_side, utf8
@@ -38,7 +38,7 @@ def mark_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = REV
     same, long_enough = F.sha2(payload, 256), F.octet_length(payload) >= min_bytes
     groups = pages.filter(long_enough).groupBy(same.alias("_same")).agg(F.max(key).alias("_original"), F.count(F.lit(1)).alias("_n"))
     groups = materialize(groups.filter("_n > 1").drop("_n"), "equal_payloads")
-    marked = pages.withColumn("_same", F.when(long_enough, same)).join(small_side(groups), "_same", "left")
+    marked = pages.withColumn("_same", F.when(long_enough, same)).join(small_side(groups, 96), "_same", "left")
     refers = F.when(F.col("_original") != F.col(key), F.col("_original"))
     return marked.withColumn("refers_to", refers).select(*pages.columns, "refers_to")
 
@@ -203,13 +203,24 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive every page, read the archives back, and tell what each record holds."""
+    """Archive every page, read the archives back, and tell what each record holds.
+
+    A record is named by its page id and its row, so every row has a record of its own. Of
+    rows that repeat a page id and a long payload, one is the response and the others revisit
+    it. A null page id ranks below all others.
+    """
     pages = read_columns(spark, tables_dir, "pages", "page_id", "url", "html").withColumn("payload", utf8("html")).drop("html")
-    name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    marked = mark_revisits(pages, "page_id", "payload")
+    # Numbered right at the scan: a row that is read again gets the same number.
+    pages = pages.withColumn("record", F.struct("page_id", F.monotonically_increasing_id().alias("row"))).drop("page_id")
+
+    def name(record: str) -> Column:
+        page = F.coalesce(F.col(f"{record}.page_id").cast("string"), F.lit("none"))
+        return F.when(F.col(record).isNotNull(), F.concat(F.lit("urn:page:"), page, F.lit(":"), F.col(f"{record}.row")))
+
+    marked = mark_revisits(pages, "record", "payload")
     path = job_dir(spark, "archive")
-    write_archive(marked.select(name("page_id").alias("record_id"), "url", "payload", name("refers_to").alias("refers_to")), path)
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    write_archive(marked.select(name("record").alias("record_id"), "url", "payload", name("refers_to").alias("refers_to")), path)
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+|none):\d+>$", 1).try_cast("long")
     digest = F.coalesce(F.sha1("payload"), F.regexp_replace("digest", "^sha1:", ""))
     return read_archive(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", number("refers_to").alias("refers_to")

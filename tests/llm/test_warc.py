@@ -64,3 +64,16 @@ def test_cut_off_framing():
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
     assert warc.archived_pages(spark, scratch).collect() == []
+
+
+def test_null_and_repeated_keys(spark, scratch):
+    long = "x" * 40_000  # several segments
+    rows = [(None, "short"), (None, long), (None, "n" * 2000), (None, "n" * 2000), (1, long), (1, "y" * 40_000), (2, long), (2, long), (3, "short"), (3, "short")]
+    spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "null as url", "html").write.parquet(f"{scratch}/pages.parquet")
+    found = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, scratch).collect()]
+    expected = [
+        (None, 5, "response", None), (None, 40_000, "revisit", 2), (None, 2000, "response", None), (None, 2000, "revisit", None),
+        (1, 40_000, "revisit", 2), (1, 40_000, "response", None), (2, 40_000, "response", None), (2, 40_000, "revisit", 2),
+        (3, 5, "response", None), (3, 5, "response", None),
+    ]
+    assert sorted(found, key=str) == sorted(expected, key=str)
