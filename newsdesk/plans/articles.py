@@ -12,6 +12,7 @@ from newsdesk.operators import classifier as CL
 from newsdesk.operators import graph as G
 from newsdesk.operators import log as LOG
 from newsdesk.operators import mentions as MN
+from newsdesk.operators import misspellings as MS
 from newsdesk.operators import reading as RD
 from newsdesk.operators import similarity as SIM
 from newsdesk.session import job_dir, materialize, path_exists
@@ -102,6 +103,12 @@ def watchlist_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MN.mentions(texts, read_table(spark, tables_dir, "watchlist"))
 
 
+def watchlist_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that name an active watchlist entity only in misspelled form."""
+    texts = LOG.decode(read_table(spark, tables_dir, "topic_messages"), ("title", "content"))
+    return MS.misspelled_mentions(texts, read_table(spark, tables_dir, "watchlist"))
+
+
 def label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a topic classifier on processed articles and label the held-out ones."""
     ex = materialize(CL.examples(read_table(spark, tables_dir, "news_processed")), "labeled_examples")
