@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.catalog import TASK_LABEL, TASK_SUMMARY
 from newsdesk.operators import enrich as E
 from newsdesk.operators import log as LOG
+from newsdesk.operators import model_calls as MC
 from newsdesk.operators import replies as R
-from newsdesk.session import job_dir
+from newsdesk.session import job_dir, materialize, path_exists
 from newsdesk.sources.tables import read_path, read_table
 
 
@@ -87,3 +90,49 @@ def unknown_reenrich(spark: SparkSession, tables_dir: str, out: str | None = Non
     processed, archive = (read_table(spark, tables_dir, t) for t in ("news_processed", "news_articles"))
     E.enrich_again(processed, archive, _replies(spark, tables_dir)).write.parquet(out)
     return read_path(spark, out, "news_processed")
+
+
+def live_enrich(
+    spark: SparkSession, tables_dir: str, client_factory, model: str, store_dir: str | None = None, **call_options
+) -> DataFrame:
+    """Enrich every message, asking a live model for each value without a successful recorded reply.
+
+    client_factory makes the client on each executor; call_options are those of call_model.
+    store_dir keeps the new replies (failures too) and the processed table, to which every run
+    appends its articles. A later run with the same store_dir asks only for what failed.
+    summary_source and label_source tell where a value comes from: 'gated' (too little
+    content), 'recorded' or 'asked' in this run.
+    """
+    store_dir = store_dir or job_dir(spark, "live_enrichment")
+    recorded = _replies(spark, tables_dir)
+    if path_exists(spark, f"{store_dir}/replies"):
+        earlier = spark.read.schema(recorded.schema).parquet(f"{store_dir}/replies")
+        recorded = recorded.unionByName(earlier.select(recorded.columns))
+    messages = LOG.decode(read_table(spark, tables_dir, "topic_messages"), ("title", "content", "url", "published_at"))
+
+    # Inputs to ask for are found by their hashes; only the contents of those are shuffled.
+    misses = materialize(E.cache_misses(messages, recorded), "reply_misses")
+    hashed = E.with_model_input(messages.select("content")).filter("passes")
+    waiting = hashed.join(misses.select("input_sha256").distinct(), "input_sha256", "left_semi").select("content")
+    requests = MC.missing_requests(E.model_requests(waiting), misses)
+    asked = MC.store_replies(MC.call_model(requests, client_factory, model, **call_options), f"{store_dir}/replies/run={uuid.uuid4().hex}")
+
+    rows = E.attach_replies(E.with_model_input(messages), recorded)
+    rows = E.attach_replies(rows, asked, {TASK_SUMMARY: "_summary_asked", TASK_LABEL: "_label_asked"})
+    passes = F.col("passes")
+
+    def chosen(old: str, new: str):
+        return F.when(R.reply_ok(F.col(old)), F.col(old)).otherwise(F.col(new))
+
+    def source(old: str):
+        return F.when(~passes, "gated").when(R.reply_ok(F.col(old)), "recorded").otherwise("asked")
+
+    enriched = rows.select(
+        "msg_offset", "title",
+        E.summary_value(passes, chosen(E.SUMMARY_COL, "_summary_asked")).alias("summary"),
+        E.label_value(passes, chosen(E.LABEL_COL, "_label_asked")).alias("category"),
+        "url", "published_at", source(E.SUMMARY_COL).alias("summary_source"), source(E.LABEL_COL).alias("label_source"),
+    )
+    enriched = materialize(enriched, "live_enriched")
+    enriched.select("title", "summary", "category", "url", "published_at").write.mode("append").parquet(f"{store_dir}/processed")
+    return enriched
