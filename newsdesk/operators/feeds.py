@@ -65,14 +65,31 @@ def health(responses: DataFrame) -> DataFrame:
     return responses.groupBy("topic", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("responses"))
 
 
-def search(responses: DataFrame, q: str, language: str = "en") -> DataFrame:
+def newest_urls(responses: DataFrame, first_try: int = 100) -> list[str]:
+    """Distinct URLs of the newest response that lists an article with one; none if no response does.
+
+    The newest responses are parsed first, all others only if none of those has a URL. Only
+    the URLs of one response reach the driver.
+    """
+    order = ["requested_at", "response_id"]
+    for some in (responses.orderBy(*[F.desc_nulls_last(c) for c in order]).limit(first_try), responses):
+        e = some.select(*order, F.explode(FEED.article_texts(F.col("body"))).alias("text"))
+        e = e.select(F.struct(*order).alias("response"), F.from_json("text", "url variant").alias("e"))
+        a = e.filter(F.schema_of_variant("e.url") == "STRING").select("response", F.variant_get("e.url", "$", "string").alias("url"))
+        newest = a.groupBy("response").agg(F.collect_set("url").alias("urls")).orderBy(F.desc("response")).first()
+        if newest:
+            return sorted(newest["urls"])
+    return []
+
+
+def search(responses: DataFrame, q: str, language: str = "en", columns=("response_id", "pos", "title", "url")) -> DataFrame:
     """Articles of responses in a language whose title or content contains q, ignoring case."""
     a = FEED.explode_articles(responses.filter(F.col("language") == language))
     needle = q.lower()
     hit = F.coalesce(F.lower(F.col("title")).contains(needle), F.lit(False)) | F.coalesce(
         F.lower(F.col("content")).contains(needle), F.lit(False)
     )
-    return a.filter(hit).select("response_id", "pos", "title", "url")
+    return a.filter(hit).select(*columns)
 
 
 def messages(responses: DataFrame) -> DataFrame:

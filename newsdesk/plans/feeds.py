@@ -14,6 +14,7 @@ from newsdesk.operators import triage as T
 from newsdesk.plans.triage import critical_decisions, write_decisions
 from newsdesk.session import job_dir
 from newsdesk.sources import feed as FEED
+from newsdesk.sources import layouts as L
 from newsdesk.sources.tables import read_table
 
 log = logging.getLogger("newsdesk.feeds")
@@ -38,6 +39,36 @@ def feed_search(spark: SparkSession, tables_dir: str, q: str = "bank") -> DataFr
     return FD.search(_responses(spark, tables_dir), q)
 
 
+def feed_source(
+    spark: SparkSession, tables_dir: str, topic: str = "banking", q: str = "rates", language: str = "en", saved_dir: str | None = None
+) -> DataFrame:
+    """Articles that the responses to one search topic hold about a search string.
+
+    saved_dir names responses already stored by topic (`layouts.store_by_topic`), of which only
+    the topic's are read; without it they are stored that way first.
+    """
+    if saved_dir is None:
+        saved_dir = job_dir(spark, "responses_by_topic")
+        L.store_by_topic(_responses(spark, tables_dir), saved_dir)
+    responses = L.responses_of_topic(spark, saved_dir, topic).filter(F.col("http_status") < 400)
+    return FD.search(responses, q, language, ("response_id", "pos", "title", "content", "url", "published_at"))
+
+
+def stored_article_lookup(spark: SparkSession, tables_dir: str, processed_dir: str | None = None) -> DataFrame:
+    """How many processed rows each article of the newest feed response has, to skip known ones.
+
+    processed_dir names processed articles already stored by URL (`layouts.store_by_url`);
+    without it they are stored that way first.
+    """
+    if processed_dir is None:
+        processed_dir = job_dir(spark, "processed_by_url")
+        L.store_by_url(read_table(spark, tables_dir, "news_processed"), processed_dir)
+    urls = FD.newest_urls(_responses(spark, tables_dir))
+    rows = L.articles_at(spark, processed_dir, urls).groupBy("url").agg(F.count(F.lit(1)).alias("n"))
+    listed = spark.createDataFrame([(u,) for u in urls], "url string")
+    return listed.join(rows, "url", "left").select("url", F.coalesce("n", F.lit(0)).cast("long").alias("stored_rows"))
+
+
 def feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses and articles per configured search topic, flagging empty ones."""
     return FD.counts(read_table(spark, tables_dir, "feed_topics"), _responses(spark, tables_dir))
