@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import strip_ws
@@ -42,34 +42,44 @@ def merge_latest(table: DataFrame | None, log: DataFrame, merged_through: int |
     )
 
 
+def _beyond(positions: dict[int, int]) -> Column:
+    """True for messages after the position of their partition; all messages of an unknown partition are."""
+    entries = [F.lit(x) for pair in positions.items() for x in pair]
+    at = F.try_element_at(F.create_map(*entries), F.coalesce("kafka_partition", F.lit(-1))) if entries else F.lit(None)
+    return at.isNull() | (F.col("msg_offset") > at)
+
+
 def upsert_articles(log: DataFrame, table_dir: str) -> DataFrame:
     """Merge a log into the article table at table_dir and return the new table.
 
-    Each merge writes a new snapshot named by the highest offset merged so far (plus a
-    unique suffix); readers use the newest complete snapshot, so a failed merge leaves
-    the previous table intact and nothing is ever deleted.
+    Each merge writes a new snapshot: the articles, and the highest offset merged of every
+    partition of the log, as some partitions run behind others. Readers use the newest
+    complete snapshot, so a failed merge leaves the previous table intact and nothing is
+    ever deleted.
     """
     spark = log.sparkSession
     snaps = f"{table_dir}/snapshots"
-    table, through = None, None
+    table, merged, number = None, {}, 0
     if path_exists(spark, snaps):
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(snaps)
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-        done = [n for n in names if path_exists(spark, f"{snaps}/{n}/_SUCCESS")]
+        done = [n for n in names if path_exists(spark, f"{snaps}/{n}/articles/_SUCCESS")]
         if done:
-            through = int(done[-1].split("-")[0])
-            table = spark.read.parquet(f"{snaps}/{done[-1]}")
-    end = log.filter(F.col("msg_offset") > F.lit(through if through is not None else -(1 << 62))).agg(
-        F.max("msg_offset")
-    ).first()[0]
-    if end is None:
+            number = int(done[-1].split("-")[0])
+            table = spark.read.parquet(f"{snaps}/{done[-1]}/articles")
+            merged = {r[0]: r[1] for r in spark.read.parquet(f"{snaps}/{done[-1]}/positions").collect()}
+    # One row per partition. Messages that arrive after this are left to the next merge.
+    partition = F.coalesce("kafka_partition", F.lit(-1)).alias("kafka_partition")
+    ends = {r[0]: r[1] for r in log.filter(_beyond(merged)).groupBy(partition).agg(F.max("msg_offset")).collect()}
+    if not ends and table is not None:
         return table
-    merged = merge_latest(table, log.filter(F.col("msg_offset") <= F.lit(end)), through)
-    out = f"{snaps}/{end:020d}-{uuid.uuid4().hex}"
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    out = f"{snaps}/{number + 1:020d}-{uuid.uuid4().hex}"
+    reached = merged | ends
+    spark.createDataFrame(list(reached.items()), "kafka_partition int, msg_offset long").coalesce(1).write.parquet(f"{out}/positions")
+    merge_latest(table, log.filter(_beyond(merged) & ~_beyond(reached)), None).write.parquet(f"{out}/articles")
+    return spark.read.parquet(f"{out}/articles")
 
 
 def article_latest_version(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
