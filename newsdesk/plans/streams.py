@@ -99,26 +99,19 @@ def enrich_late_replies(spark: SparkSession, tables_dir: str, base: str | None =
     def set_clock(time) -> None:
         spark.createDataFrame([(time,)], "clock timestamp").coalesce(1).write.mode("append").parquet(clock)
 
-    def run() -> None:
-        replies = spark.readStream.schema(SCHEMAS["model_replies"]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{tables_dir}/model_replies.parque[t]")
-        ticks = spark.readStream.schema("clock timestamp").parquet(clock)
-        run_available(WT.enrich_when_answered(_log(spark, tables_dir), replies, ticks, processed[0], f"{base}/_checkpoints/waiting"))
-
-    store = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(store)
-    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        if not path_exists(spark, clock):
-            set_clock(None)
-        run()
-        last = read_table(spark, tables_dir, "topic_messages").agg(F.max("kafka_ts")).first()[0]
-        if last is not None:
-            set_clock(last + WT.WAIT + timedelta(seconds=1))
-            run()
-    finally:
-        spark.conf.set(store, before)
+    if not path_exists(spark, clock):
+        set_clock(None)
+    replies = spark.readStream.schema(SCHEMAS["model_replies"]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{tables_dir}/model_replies.parque[t]")
+    ticks = spark.readStream.schema("clock timestamp").parquet(clock)
+    writer = WT.enrich_when_answered(_log(spark, tables_dir), replies, ticks, processed[0], f"{base}/_checkpoints/waiting")
+    run_available(writer)
+    last = read_table(spark, tables_dir, "topic_messages").agg(F.max("kafka_ts")).first()[0]
+    if last is not None:
+        set_clock(last + WT.WAIT + timedelta(seconds=1))
+        run_available(writer)
     run_available(WT.pass_gated(_log(spark, tables_dir), processed[1], f"{base}/_checkpoints/gated"))
-    stored = [spark.read.schema(WT.LEFT).parquet(path) for path in processed]
+    names = [c.split()[0] for c in WT.LEFT.split(", ")]
+    stored = [spark.read.schema(WT.LEFT).parquet(path).select(*names) for path in processed]
     return stored[0].unionByName(stored[1])
 
 

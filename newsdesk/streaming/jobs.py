@@ -19,13 +19,13 @@ from newsdesk.operators import log as LOG
 from newsdesk.session import path_exists
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows as partition batch_id=<id>; a replay of the batch replaces only that partition."""
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Write a micro-batch's rows as partition batch_id=<id>, below those of other columns; a replay of the batch replaces only that partition."""
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*by, "batch_id")
         .parquet(path)
     )
 
@@ -39,8 +39,8 @@ def archive(log: DataFrame, archive_dir: str, rejects_dir: str, checkpoint: str)
             *M.decoded_fields(F.col("value")),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _overwrite_batch(b.filter(F.col("reject_reason").isNull()).select("msg_offset", *M.MESSAGE_FIELDS), archive_dir, batch_id)
-            _overwrite_batch(b.filter(F.col("reject_reason").isNotNull()).select("msg_offset", "value", "reject_reason"), rejects_dir, batch_id)
+            overwrite_batch(b.filter(F.col("reject_reason").isNull()).select("msg_offset", *M.MESSAGE_FIELDS), archive_dir, batch_id)
+            overwrite_batch(b.filter(F.col("reject_reason").isNotNull()).select("msg_offset", "value", "reject_reason"), rejects_dir, batch_id)
         finally:
             b.unpersist()
 
@@ -70,7 +70,7 @@ def follow(log: DataFrame, out: str, checkpoint: str, batches: list[int]):
     """Append every message to a store as it is; the ids of the micro-batches go to batches."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, out, batch_id)
+        overwrite_batch(batch, out, batch_id)
         batches.append(batch_id)
 
     return log.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -100,7 +100,7 @@ def rate_windows(log: DataFrame, out: str, checkpoint: str, window: str = "1 hou
     counts = d.groupBy(F.window("kafka_ts", window).alias("w"), "category").agg(F.count(F.lit(1)).alias("messages"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch.select(F.col("w.start").alias("window_start"), "category", "messages"), out, batch_id)
+        overwrite_batch(batch.select(F.col("w.start").alias("window_start"), "category", "messages"), out, batch_id)
 
     return counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
@@ -132,7 +132,7 @@ def first_copies(log: DataFrame, out: str, checkpoint: str):
         if earlier is not None:
             seen = earlier.groupBy("article_id").agg(F.min(F.struct("kafka_ts", "msg_offset")).alias("seen"))
             first = first.join(seen, "article_id", "left").filter(F.col("seen").isNull() | (F.struct("kafka_ts", "msg_offset") < F.col("seen")))
-        _overwrite_batch(first.drop("seen"), out, batch_id)
+        overwrite_batch(first.drop("seen"), out, batch_id)
 
     return _articles(log).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 

@@ -2,113 +2,112 @@
 
 Messages and replies are two streams without a common order, and either may be read ahead of
 the other. A third stream carries the clock: an entry says up to which time both have been
-read. It alone moves the watermark, so no message or reply ever counts as late, and a wait
-ends only when nothing can change its outcome. Each waiting message is kept in the state of
-its model input and dropped once it has left; of the replies, the first good one per task stays.
+read. Only such an entry ends waits, so no message or reply ever counts as late, and a wait
+ends only when nothing can change its outcome.
+
+Whatever waits lies in a stored table, so an entry of the clock costs one join of the waiting
+messages with the first good replies. A message is dropped from the table once it has left; of
+the replies, all stay, for messages that are read later.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from newsdesk.catalog import TASK_LABEL, TASK_SUMMARY, UNKNOWN
 from newsdesk.operators import enrich as E
 from newsdesk.operators import log as LOG
 from newsdesk.operators import replies as R
+from newsdesk.streaming.jobs import overwrite_batch
 
 WAIT = dt.timedelta(days=1)
-# States that share the messages of one input, so that a content sent again and again does not wait in one task.
-SHARES = 16
 LEFT = "msg_offset bigint, title string, summary string, category string, url string, published_at string, left_at timestamp"
-_MESSAGE = "title string, url string, published_at string, sent bigint"
-_REPLY = "at bigint, request_id bigint, value string"
-
-
-class Waits(StatefulProcessor):
-    """Holds the messages of one model input until both replies or the deadline have come. Times are in microseconds."""
-
-    def __init__(self, wait: dt.timedelta):
-        self.wait = wait // dt.timedelta(microseconds=1)
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.messages = handle.getMapState("messages", "msg_offset bigint", _MESSAGE)
-        self.replies = handle.getMapState("replies", "task string", _REPLY)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for part in rows:
-            for r in part.itertuples(index=False):
-                if r.kind == "reply":
-                    new, old = (r.at, r.id, r.value), self.replies.getValue((r.task,))
-                    if old is None or new[:2] < tuple(old)[:2]:
-                        self.replies.updateValue((r.task,), new)
-                elif r.kind == "message":
-                    self.messages.updateValue((r.id,), (r.title, r.url, r.published_at, r.at))
-        self._set_timer()
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        left = []
-        for (offset,), (title, url, published_at, sent) in list(self.messages.iterator()):
-            at, values = self._outcome(sent)
-            if at <= passed:
-                left.append((offset, title, *values, url, published_at, pd.Timestamp(at, unit="us", tz="UTC")))
-                self.messages.removeKey((offset,))
-        self._set_timer()
-        if left:
-            yield pd.DataFrame(left, columns=["msg_offset", "title", "summary", "category", "url", "published_at", "left_at"])
-
-    def close(self) -> None:
-        pass
-
-    def _outcome(self, sent: int) -> tuple[int, list[str]]:
-        """When a message leaves by the replies known so far, and with which summary and label."""
-        known = [self.replies.getValue((task,)) for task in (TASK_SUMMARY, TASK_LABEL)]
-        timely = [r if r is not None and r[0] <= sent + self.wait else None for r in known]
-        at = sent + self.wait if None in timely else max(sent, *(r[0] for r in timely))
-        return at, [UNKNOWN if r is None else r[2] for r in timely]
-
-    def _set_timer(self) -> None:
-        ends = [self._outcome(m[3])[0] for _, m in self.messages.iterator()]
-        if ends:
-            self.handle.registerTimer(-(-min(ends) // 1000))
+_MESSAGE = ("input_sha256", "id", "at", "title", "url", "published_at")
+_STORED = (
+    "input_sha256 string, id bigint, at bigint, title string, url string, published_at string, task string, value string, "
+    "clock timestamp, kind string, batch_id bigint"
+)
 
 
 def _events(log: DataFrame, replies: DataFrame, clock: DataFrame) -> DataFrame:
-    """All three streams in one layout; only clock entries have a clock."""
+    """All three streams in one layout, with times in microseconds; only clock entries have a clock."""
     gated_in = E.with_model_input(LOG.decode(log, keep=("msg_offset", "kafka_ts"))).filter("passes")
     messages = gated_in.select(
-        "input_sha256", F.pmod(F.xxhash64("msg_offset"), F.lit(SHARES)).alias("share"), F.lit("message").alias("kind"), F.unix_micros("kafka_ts").alias("at"),
-        F.col("msg_offset").alias("id"), "title", "url", "published_at",
+        F.lit("message").alias("kind"), "input_sha256", F.col("msg_offset").alias("id"), F.unix_micros("kafka_ts").alias("at"), "title", "url", "published_at",
     )
     value = F.when(F.col("task") == TASK_SUMMARY, R.normalize_summary(F.col("reply"))).otherwise(R.normalize_label(F.col("reply")))
     answers = replies.filter(F.col("task").isin(TASK_SUMMARY, TASK_LABEL) & F.col("error").isNull()).select(
-        "input_sha256", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"), F.lit("reply").alias("kind"),
-        F.unix_micros("replied_at").alias("at"), F.col("request_id").alias("id"), "task", value.alias("value"),
+        F.lit("reply").alias("kind"), "input_sha256", F.col("request_id").alias("id"), F.unix_micros("replied_at").alias("at"), "task", value.alias("value"),
     )
-    nothing = F.lit(0).cast("long")  # a null would turn the whole column of a batch into inexact numbers
-    ticks = clock.select("clock", F.lit("").alias("input_sha256"), nothing.alias("share"), F.lit("clock").alias("kind"), nothing.alias("at"), nothing.alias("id"))
+    ticks = clock.select(F.lit("clock").alias("kind"), "clock")
     return messages.unionByName(answers, allowMissingColumns=True).unionByName(ticks, allowMissingColumns=True)
 
 
+def _outcomes(messages: DataFrame, replies: DataFrame, wait: dt.timedelta) -> DataFrame:
+    """When each message leaves by the replies known so far, and with which summary and label."""
+    tasks = (TASK_SUMMARY, TASK_LABEL)
+    first = [F.min(F.when(F.col("task") == t, F.struct("at", "id", "value"))).alias(f"first_{t}") for t in tasks]
+    known = replies.groupBy("input_sha256").agg(*first)
+    deadline = F.col("at") + F.lit(wait // dt.timedelta(microseconds=1))
+    summary, label = (F.when(F.col(f"first_{t}.at") <= deadline, F.col(f"first_{t}")) for t in tasks)
+    answered = summary.isNotNull() & label.isNotNull()
+    return messages.join(known, "input_sha256", "left").select(
+        *_MESSAGE,
+        F.coalesce(summary["value"], F.lit(UNKNOWN)).alias("summary"), F.coalesce(label["value"], F.lit(UNKNOWN)).alias("category"),
+        F.when(answered, F.greatest("at", summary["at"], label["at"])).otherwise(deadline).alias("left_at"),
+    )
+
+
 def enrich_when_answered(log: DataFrame, replies: DataFrame, clock: DataFrame, out: str, checkpoint: str, wait: dt.timedelta = WAIT):
     """Append each message whose content goes to the model to a table once, when its wait ends.
 
-    Needs the RocksDB state store. clock: a stream of timestamps up to which the log and the
-    replies have been read.
+    clock: a stream of timestamps up to which the log and the replies have been read. A
+    micro-batch adds its messages, replies and clock entries to the table of waits, inside the
+    checkpoint. One with a clock entry then stores the messages that leave, those that still
+    wait, and last a mark. Messages before the newest mark are never read again; the files of
+    those that this writer has stored are deleted.
     """
-    events = _events(log, replies, clock).withWatermark("clock", "0 seconds")
-    left = events.groupBy("input_sha256", "share").transformWithStateInPandas(
-        statefulProcessor=Waits(wait), outputStructType=LEFT, outputMode="append", timeMode="eventTime"
-    )
-    return left.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
+    spark, waits = log.sparkSession, f"{checkpoint}/waits"  # this session splits skewed joins, the stream's copy of it does not
+    own: list[str] = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(batch, waits, batch_id, "kind")
+        own.append(f"{waits}/kind=message/batch_id={batch_id}")
+        stored = spark.read.schema(_STORED).parquet(waits)
+        kind, number = F.col("kind"), F.col("batch_id")
+        marked, time = stored.filter(kind.isin("mark", "clock")).agg(
+            F.max(F.when(kind == "mark", number)), F.unix_micros(F.max(F.when(number == batch_id, F.col("clock"))))
+        ).first()
+        if time is None or marked == batch_id:
+            return
+        last = -1 if marked is None else marked
+        waiting = stored.filter(((kind == "message") & (number > last)) | ((kind == "waiting") & (number == last)))
+        outcomes = _outcomes(waiting.select(*_MESSAGE).dropDuplicates(["input_sha256", "id"]), stored.filter(kind == "reply"), wait)
+        outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            left = outcomes.filter(F.col("left_at") <= time).select(
+                F.col("id").alias("msg_offset"), "title", "summary", "category", "url", "published_at", F.timestamp_micros("left_at").alias("left_at")
+            )
+            overwrite_batch(left, out, batch_id)
+            still = outcomes.filter(F.col("left_at") > time).select(F.lit("waiting").alias("kind"), *_MESSAGE)
+            overwrite_batch(still, waits, batch_id, "kind")
+        finally:
+            outcomes.unpersist()
+        overwrite_batch(spark.range(1).select(F.lit("mark").alias("kind"), "id"), waits, batch_id, "kind")
+        for path in own:
+            _delete(spark, path)
+        own[:] = [f"{waits}/kind=waiting/batch_id={batch_id}"]
+
+    return _events(log, replies, clock).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
+def _delete(spark, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def pass_gated(log: DataFrame, out: str, checkpoint: str):

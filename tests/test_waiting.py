@@ -75,3 +75,20 @@ def test_a_rerun_adds_only_new_messages(spark, scratch):
     _add(spark, log, "topic_messages", [_message(3, "b", T0 + HOUR)])
     second = [tuple(r) for r in streams.enrich_late_replies(spark, scratch, f"{scratch}/run").collect()]
     assert {r[0] for r in first} == {1, 2} and first < set(second) and len(second) == 3
+
+
+def test_a_rerun_reads_all_replies_before_waits_end(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    log, replies = table_path(scratch, "topic_messages"), table_path(scratch, "model_replies")
+    _add(spark, log, "topic_messages", [_message(1, "alpha", T0)])
+    _add(spark, replies, "model_replies", _replies("alpha", 1, T0))
+    streams.enrich_late_replies(spark, scratch, f"{scratch}/run")
+    # Sent before the clock of the first run; its replies come in the last of several files.
+    _add(spark, log, "topic_messages", [_message(2, "beta", T0 - 2 * HOUR)])
+    for name, number in (("gamma", 10), ("delta", 20), ("beta", 30)):
+        _add(spark, replies, "model_replies", _replies(name, number, T0))
+    rows = {r.msg_offset: r.summary for r in streams.enrich_late_replies(spark, scratch, f"{scratch}/run").collect()}
+    assert rows == {1: "about alpha", 2: "about beta"}
+    # Nothing waits any more, so no message is kept.
+    kept = spark.read.parquet(f"{scratch}/run/_checkpoints/waiting/waits")
+    assert kept.filter("kind in ('message', 'waiting')").count() == 0
