@@ -82,6 +82,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_near_duplicates_take_long_texts_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(SIM, "WORDS_AT_ONCE", 1)
+    a = " ".join(f"w{i}" for i in range(200))
+    docs = [("a", a), ("b", a + " End"), ("c", a.upper()), ("d", "four words are few"), ("e", None)]
+    got = SIM.near_duplicates(spark.createDataFrame(docs, "url string, text string").coalesce(1), "url", "text").collect()
+    assert {(r.url_a, r.url_b, r.similarity) for r in got} == {("a", "b", 196 / 197), ("a", "c", 1.0), ("b", "c", 196 / 197)}
+
+
 def test_mentions_match_python_regex(spark):
     # Entities and texts are made up for the test.
     wl = spark.createDataFrame(
