@@ -42,12 +42,18 @@ def trending_terms(log: DataFrame, k: int = 20) -> DataFrame:
     """
     d = LOG.decode(log, ("title", "content", "url"), keep=("msg_offset", "kafka_ts"))
     article = F.when(F.col("url").isNotNull(), F.sha2(F.col("url").cast("binary"), 256)).otherwise(F.col("msg_offset").cast("string"))
-    found = F.regexp_extract_all(F.concat_ws("\n", "title", "content"), F.lit(r"\p{L}+"), 0)
-    words = d.select(utc_date(F.col("kafka_ts")).alias("day"), article.alias("article"), F.explode(F.array_distinct(found)).alias("word"))
-    daily = (
-        words.select("day", "article", F.lower("word").alias("word")).distinct()
-        .groupBy("day", "word").agg(F.count(F.lit(1)).alias("articles"))
-    )
+    sent = d.select(utc_date(F.col("kafka_ts")).alias("day"), article.alias("article"), F.concat_ws("\n", "title", "content").alias("text"))
+    # Repeats of a text are dropped while it is whole. Only the words of articles whose text
+    # changes within a day are then compared one by one; all others are counted as they are read.
+    texts = Window.partitionBy("day", "article").orderBy("text")
+    whole_day = texts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sent = sent.withColumn("before", F.lag("text").over(texts)).withColumn("changes", F.first("text").over(whole_day) != F.last("text").over(whole_day))
+    sent = sent.filter(F.col("before").isNull() | (F.col("before") != F.col("text")))
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
+    words = F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word")
+    steady = sent.filter(~F.col("changes")).select("day", words)
+    changed = sent.filter("changes").select("day", "article", words).distinct().select("day", "word")
+    daily = steady.unionByName(changed).groupBy("day", "word").agg(F.count(F.lit(1)).alias("articles"))
     number = F.unix_date("day")
     week = Window.partitionBy("word").orderBy(number).rangeBetween(-7, -1)
     first_day = log.agg(utc_date(F.min("kafka_ts")).alias("first_day"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 import json
+import re
 
 import pytest
 
@@ -136,6 +137,20 @@ def test_trends_compare_with_the_week_before(spark, store):
     assert got == [(8, 1, "storm", 2, 0.0), (8, 2, "rain", 1, 1.0)]
 
 
+def test_only_changed_texts_are_compared_word_by_word(spark, store):
+    day = T0 + dt.timedelta(days=8)
+    # Made up: one article sent twice as it is, one whose text changes, and two without a URL.
+    sent = [("u1", "storm Storm"), ("u1", "storm Storm"), ("u2", "storm"), ("u2", "STORM rain"), (None, "storm"), (None, "storm")]
+    values = [(0, T0, {"title": "calm"})] + [(i, day, {"url": u, "title": t}) for i, (u, t) in enumerate(sent, 1)]
+    d = store(topic_messages=[(i, 0, "latest_news", None, json.dumps(v).encode(), at) for i, at, v in values])
+    found = A.trending_terms(spark, d)
+    assert [(r.word, r.articles) for r in found.orderBy("rank").collect()] == [("storm", 4), ("rain", 1)]
+    # Words are kept together with their article only where the first and last text of the day differ.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_article = [i for i, line in enumerate(plan) if re.search(r"Aggregate \[day#\d+, article#\d+, word#\d+\]", line)]
+    assert by_article and all(re.search(r"Filter .*NOT \(_we0#\d+ = _we1#\d+\)", "".join(plan[i : i + 5])) for i in by_article)
+
+
 def test_search_ranks_rarer_words_higher(spark, store):
     d = store(
         news_articles=[("rate cut", "bank", "u1", None, None), ("bank", "bank news", "u2", None, None), ("bank", "bank news", "u0", None, None),
